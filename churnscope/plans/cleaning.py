@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import features as FT
 from churnscope.operators import quality as Q
-from churnscope.plans.context import output_dir, subscriber_data
+from churnscope.plans.context import folder_tag, output_dir, subscriber_data
 from churnscope.sources.files import table_sink
 
 
@@ -25,7 +25,7 @@ def clean_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None =
     output folder, and returns the written cleaned table.
     """
     ctx = _ctx(spark, data_dir)
-    out_dir = out_dir or output_dir(spark, "cleaning")
+    out_dir = out_dir or output_dir(spark, os.path.join("cleaning", folder_tag(data_dir)))
     cleaned_path = os.path.join(out_dir, "cleaned")
     table_sink(ctx.cleaned(), cleaned_path)
     table_sink(Q.quality_report(spark, ctx.extract(), ctx.cleaned()), os.path.join(out_dir, "quality_log"))
@@ -37,7 +37,7 @@ def clean_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None =
 def featured_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the twelve derived features and write the featured table, the input of all analyses."""
     ctx = _ctx(spark, data_dir)
-    out_dir = out_dir or output_dir(spark, "features")
+    out_dir = out_dir or output_dir(spark, os.path.join("features", folder_tag(data_dir)))
     path = os.path.join(out_dir, "featured")
     table_sink(ctx.featured(), path)
     return spark.read.parquet(path)

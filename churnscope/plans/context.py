@@ -9,6 +9,7 @@ a projection.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 
@@ -19,7 +20,7 @@ from churnscope.operators.cleaning import clean_subscribers
 from churnscope.operators.features import add_features
 from churnscope.sources import tables
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _CONTEXTS: dict = {}
 
 
@@ -55,6 +56,10 @@ class SubscriberData:
             self._featured = add_features(self.cleaned()).persist(StorageLevel.MEMORY_AND_DISK)
         return self._featured
 
+    def use_featured(self, featured: DataFrame) -> None:
+        """Serve the featured table from an already written copy (same rows) from now on."""
+        self._featured = featured
+
     def memo(self, name: str, build):
         """Keep a derived object (a fitted model, a persisted frame) for reuse by later jobs."""
         with _LOCK:
@@ -73,16 +78,22 @@ def subscriber_data(spark: SparkSession, data_dir: str) -> SubscriberData:
         return ctx
 
 
+def folder_tag(data_dir: str) -> str:
+    """A stable tag per input folder, so outputs of different inputs never mix."""
+    ab = os.path.abspath(data_dir)
+    return os.path.basename(ab.rstrip("/")) + "-" + hashlib.sha1(ab.encode()).hexdigest()[:8]
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """Folder for a job's written tables.
 
-    Taken from the session setting ``churnscope.output.dir``; otherwise a
+    Taken from the session setting ``spark.churnscope.output.dir``; otherwise a
     folder under the cluster's shared ``spark.checkpoint.dir``.
     """
-    base = spark.conf.get("churnscope.output.dir", None)
+    base = spark.conf.get("spark.churnscope.output.dir", None)
     if not base:
         ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if not ckpt:
-            raise RuntimeError("set churnscope.output.dir or spark.checkpoint.dir to a shared folder")
+            raise RuntimeError("set spark.churnscope.output.dir or spark.checkpoint.dir to a shared folder")
         base = os.path.join(ckpt, "churnscope-output")
     return os.path.join(base, name)
