@@ -30,6 +30,14 @@ def _automatic_payment() -> Column:
     return F.coalesce(F.lower(F.col("PaymentMethod")).contains("automatic"), F.lit(False))
 
 
+def _clamp(raw: Column, lo: float | None, hi: float) -> Column:
+    """Clamp keeping NULL (``least``/``greatest`` would skip a NULL and return the bound)."""
+    out = F.least(raw, F.lit(hi))
+    if lo is not None:
+        out = F.greatest(out, F.lit(lo))
+    return F.when(raw.isNotNull(), out)
+
+
 def monthly_charge_quartiles(df: DataFrame, col: str = "MonthlyCharges") -> Column:
     """Interpolated q25, q50, q75 of the non-null values as one scalar array Column."""
     return df.select(F.percentile(F.col(col), [0.25, 0.5, 0.75]).alias("q")).scalar()
@@ -81,7 +89,7 @@ def engagement_score(sc: Column) -> Column:
            + _points("Contract", presets.ENGAGEMENT_CONTRACT_POINTS)
            + F.when(_is("PaperlessBilling", "Yes"), F.lit(5.0)).otherwise(F.lit(0.0))
            + F.when(_automatic_payment(), F.lit(10.0)).otherwise(F.lit(0.0)))
-    return round_like_python(F.least(raw, F.lit(100.0)), 1)
+    return round_like_python(_clamp(raw, None, 100.0), 1)
 
 
 def health_index(sc: Column) -> Column:
@@ -97,7 +105,7 @@ def health_index(sc: Column) -> Column:
            + (sc.cast("double") / 9.0) * 20.0
            + (protective.cast("double") / 4.0) * 15.0
            + payment)
-    return round_like_python(F.least(raw, F.lit(100.0)), 1)
+    return round_like_python(_clamp(raw, None, 100.0), 1)
 
 
 def retention_score(sc: Column, q75: Column) -> Column:
@@ -121,7 +129,7 @@ def retention_score(sc: Column, q75: Column) -> Column:
            - plus_if(_is("InternetService", "Fiber optic") & (sc < 4), 5.0))
     # A NULL charge cannot be compared with q75: the score is then unknown.
     raw = F.when(F.col("MonthlyCharges").isNull(), F.lit(None).cast("double")).otherwise(raw)
-    return round_like_python(F.greatest(F.least(raw, F.lit(100.0)), F.lit(0.0)), 1)
+    return round_like_python(_clamp(raw, 0.0, 100.0), 1)
 
 
 def risk_category(score: Column) -> Column:
