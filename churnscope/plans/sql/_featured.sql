@@ -38,7 +38,8 @@ f1 AS (
          WHEN tenure <= 24 THEN '13-24 months' WHEN tenure <= 48 THEN '25-48 months' ELSE '49-72 months' END AS TenureBucket,
     CASE WHEN MonthlyCharges IS NULL THEN NULL WHEN MonthlyCharges <= q.q25 THEN 'Low' WHEN MonthlyCharges <= q.q50 THEN 'Medium'
          WHEN MonthlyCharges <= q.q75 THEN 'High' ELSE 'Premium' END AS SpendingCategory,
-    round_even(TotalCharges / CAST(greatest(tenure, 1) AS DOUBLE) * 100, 0) / 100 AS AvgMonthlySpend,
+    CASE WHEN tenure IS NULL OR TotalCharges IS NULL THEN NULL
+         ELSE round_even(TotalCharges / CAST(greatest(tenure, 1) AS DOUBLE) * 100, 0) / 100 END AS AvgMonthlySpend,
     CAST((PhoneService IS NOT DISTINCT FROM 'Yes')::INT + (MultipleLines IS NOT DISTINCT FROM 'Yes')::INT
        + (OnlineSecurity IS NOT DISTINCT FROM 'Yes')::INT + (OnlineBackup IS NOT DISTINCT FROM 'Yes')::INT
        + (DeviceProtection IS NOT DISTINCT FROM 'Yes')::INT + (TechSupport IS NOT DISTINCT FROM 'Yes')::INT
@@ -51,19 +52,19 @@ f1 AS (
 ),
 f2 AS (
   SELECT *,
-    CAST(printf('%.1f', least((ServiceCount / 9.0) * 40 + tf * 25
+    CASE WHEN tf IS NULL THEN NULL ELSE CAST(printf('%.1f', least((ServiceCount / 9.0) * 40 + tf * 25
         + CASE WHEN Contract IS NOT DISTINCT FROM 'Month-to-month' THEN 5 WHEN Contract IS NOT DISTINCT FROM 'One year' THEN 15
                WHEN Contract IS NOT DISTINCT FROM 'Two year' THEN 20 ELSE 0 END
         + CASE WHEN PaperlessBilling IS NOT DISTINCT FROM 'Yes' THEN 5 ELSE 0 END
-        + CASE WHEN auto_pay THEN 10 ELSE 0 END, 100.0)) AS DOUBLE) AS EngagementScore,
-    CAST(printf('%.1f', least(tf * 30
+        + CASE WHEN auto_pay THEN 10 ELSE 0 END, 100.0)) AS DOUBLE) END AS EngagementScore,
+    CASE WHEN tf IS NULL THEN NULL ELSE CAST(printf('%.1f', least(tf * 30
         + CASE WHEN Contract IS NOT DISTINCT FROM 'Month-to-month' THEN 5 WHEN Contract IS NOT DISTINCT FROM 'One year' THEN 18
                WHEN Contract IS NOT DISTINCT FROM 'Two year' THEN 25 ELSE 0 END
         + (ServiceCount / 9.0) * 20
         + (((OnlineSecurity IS NOT DISTINCT FROM 'Yes')::INT + (OnlineBackup IS NOT DISTINCT FROM 'Yes')::INT
            + (DeviceProtection IS NOT DISTINCT FROM 'Yes')::INT + (TechSupport IS NOT DISTINCT FROM 'Yes')::INT) / 4.0) * 15
         + CASE WHEN auto_pay THEN 10 WHEN PaymentMethod IS NOT DISTINCT FROM 'Mailed check' THEN 6 ELSE 3 END, 100.0)) AS DOUBLE)
-      AS CustomerHealthIndex,
+      END AS CustomerHealthIndex,
     CASE WHEN MonthlyCharges IS NULL OR tf IS NULL THEN NULL ELSE
     CAST(printf('%.1f', greatest(least(50.0
         + CASE WHEN Contract IS NOT DISTINCT FROM 'Two year' THEN 20 WHEN Contract IS NOT DISTINCT FROM 'One year' THEN 10 ELSE 0 END
@@ -88,7 +89,8 @@ f3 AS (
          ELSE 'Premium Revenue' END AS RevenueSegment,
     CASE WHEN tenure IS NULL THEN NULL WHEN tenure <= 6 THEN 'New' WHEN tenure <= 18 THEN 'Growing'
          WHEN tenure <= 48 THEN 'Loyal' ELSE 'Champion' END AS LoyaltySegment,
-    CAST(greatest(round_even(36.0 * (RetentionScore / 50.0), 0), 1) AS INTEGER) AS ExpectedRemainingTenure
+    CASE WHEN RetentionScore IS NULL THEN NULL
+         ELSE CAST(greatest(round_even(36.0 * (RetentionScore / 50.0), 0), 1) AS INTEGER) END AS ExpectedRemainingTenure
   FROM f2
 ),
 featured AS (
