@@ -27,10 +27,11 @@ def clean_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None =
     ctx = _ctx(spark, data_dir)
     out_dir = out_dir or output_dir(spark, os.path.join("cleaning", folder_tag(data_dir)))
     cleaned_path = os.path.join(out_dir, "cleaned")
+    log_path = os.path.join(out_dir, "quality_log")
     table_sink(ctx.cleaned(), cleaned_path)
-    table_sink(Q.quality_report(spark, ctx.extract(), ctx.cleaned()), os.path.join(out_dir, "quality_log"))
-    table_sink(Q.quality_summary(ctx.extract(), ctx.cleaned(), Q.quality_report(spark, ctx.extract(), ctx.cleaned())),
-               os.path.join(out_dir, "cleaning_run"))
+    table_sink(Q.quality_report(spark, ctx.extract(), ctx.cleaned()), log_path)
+    log = spark.read.parquet(log_path)
+    table_sink(Q.quality_summary(ctx.extract(), ctx.cleaned(), log), os.path.join(out_dir, "cleaning_run"))
     return spark.read.parquet(cleaned_path)
 
 
