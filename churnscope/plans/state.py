@@ -16,6 +16,13 @@ from churnscope.sources.files import json_report_scan, json_report_sink, jsonl_s
 from churnscope.streaming.state import StateTable, file_stream, mark_done, stream_into_state, table_exists
 
 
+# Column order of the state table as published: key, provenance, then the export's columns.
+STATE_COLUMNS = ["customerID", "row_id", "extracted_at", "gender", "SeniorCitizen", "Partner", "Dependents", "tenure",
+                 "PhoneService", "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",
+                 "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies", "Contract", "PaperlessBilling",
+                 "PaymentMethod", "MonthlyCharges", "Churn", "TotalCharges"]
+
+
 def latest_subscriber_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the export into the subscriber state table (latest record per key) and return the table.
 
@@ -24,7 +31,7 @@ def latest_subscriber_state(spark: SparkSession, data_dir: str, out_dir: str | N
     base = out_dir or output_dir(spark, os.path.join("subscriber_state", folder_tag(data_dir)))
     table = StateTable(spark, os.path.join(base, "table"), os.path.join(base, "staging"))
     table.upsert(tables.read_extract(spark, data_dir))
-    return table.read()
+    return table.read().select(*STATE_COLUMNS)
 
 
 def streamed_subscriber_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
