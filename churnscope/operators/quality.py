@@ -21,6 +21,19 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+VALIDITY_RULES = [
+    ("negative_tenure", "FAIL", lambda: F.col("tenure") < 0),
+    ("nonpositive_monthly", "WARN", lambda: F.col("MonthlyCharges") <= 0),
+    ("negative_total", "FAIL", lambda: F.col("TotalCharges") < 0),
+    ("invalid_key", "FAIL", lambda: F.col("customerID").rlike(BLANK_TEXT)),
+    ("total_below_monthly", "WARN", lambda: (F.col("tenure") >= 2) & (F.col("TotalCharges") < F.col("MonthlyCharges"))),
+]
+
+
+CONSISTENCY_RULES = [("phone_multiple_lines", "PhoneService", "No", "MultipleLines", "No phone service")] + [
+    (f"internet_{svc}", "InternetService", "No", svc, "No internet service") for svc in presets.ADDON_SERVICES]
+
+
 def _status(count: Column, bad: str) -> Column:
     return F.when(count > 0, F.lit(bad)).otherwise(F.lit("PASS"))
 
@@ -38,57 +51,85 @@ def schema_check(spark: SparkSession, columns: list[str], expected: list[str] |
     return spark.createDataFrame(rows, "column string, status string")
 
 
-def _null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    def missing(c):
-        col = F.col(c)
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            return col.isNull() | F.isnan(col)
-        return col.isNull()
+def _missing(df: DataFrame, c: str) -> Column:
+    col = F.col(c)
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        return col.isNull() | F.isnan(col)
+    return col.isNull()
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [c for c in presets.SUBSCRIBER_COLUMNS
+            if c in df.columns and isinstance(df.schema[c].dataType, T.StringType)]
 
-    present = [c for c in cols if c in df.columns]
-    one = df.agg(*[F.count_if(missing(c)).alias(c) for c in present])
-    return _stack(one, [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("n")) for c in present])
 
+def raw_profile(raw: DataFrame) -> DataFrame:
+    """One pass over the raw export: rows, nulls per column, blank text per text column, unparsable totals.
 
-def null_profile(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    The checks on the raw export read their counters from this one-row
+    aggregate, so the export is scanned once for all of them.
+    """
+    present = [c for c in presets.SUBSCRIBER_COLUMNS if c in raw.columns]
+    parsed = parse_total_charges(F.col("TotalCharges"))
+    product = F.col("tenure").cast("double") * nan_to_null(F.col("MonthlyCharges").cast("double"))
+    bad = parsed.isNull()
+    return raw.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(_missing(raw, c)).alias(f"null__{c}") for c in present],
+        *[F.count_if(F.col(c).rlike(BLANK_TEXT)).alias(f"blank__{c}") for c in _text_columns(raw)],
+        F.count_if(bad).alias("tc_bad"), F.count_if(bad & product.isNotNull()).alias("tc_product"))
+
+
+def clean_profile(cleaned: DataFrame) -> DataFrame:
+    """One pass over the cleaned table: rows, nulls per column, value-rule and consistency counters."""
+    present = [c for c in presets.SUBSCRIBER_COLUMNS if c in cleaned.columns]
+    return cleaned.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(_missing(cleaned, c)).alias(f"null__{c}") for c in present],
+        *[F.count_if(F.coalesce(p(), F.lit(False))).alias(f"rule__{n}") for n, _, p in VALIDITY_RULES],
+        *[F.count_if((F.col(cc) == cv) & ~F.col(tc).eqNullSafe(tv)).alias(f"rule__{n}")
+          for n, cc, cv, tc, tv in CONSISTENCY_RULES])
+
+
+def null_profile(raw: DataFrame, cleaned: DataFrame, raw_prof: DataFrame | None = None,
+                 clean_prof: DataFrame | None = None) -> DataFrame:
     """Nulls per subscriber column (NaN counts as null) in the raw export and after cleaning, plus 'ALL'."""
+    rp = raw_prof if raw_prof is not None else raw_profile(raw)
+    cp = clean_prof if clean_prof is not None else clean_profile(cleaned)
     cols = presets.SUBSCRIBER_COLUMNS
-    r = _null_counts(raw, cols).withColumnRenamed("n", "nulls_raw")
-    c = _null_counts(cleaned, cols).withColumnRenamed("n", "nulls_clean")
-    per_col = r.join(c, "column", "full")
-    per_col = per_col.select("column", F.coalesce("nulls_raw", F.lit(0)).alias("nulls_raw"),
-                             F.coalesce("nulls_clean", F.lit(0)).alias("nulls_clean"))
-    total = per_col.agg(F.lit("ALL").alias("column"), F.sum("nulls_raw").alias("nulls_raw"),
-                        F.sum("nulls_clean").alias("nulls_clean"))
-    out = per_col.unionByName(total)
-    return out.select("column", F.col("nulls_raw").cast("long").alias("nulls_raw"),
-                      F.col("nulls_clean").cast("long").alias("nulls_clean"),
+
+    def count(prof, c):
+        return F.col(f"{prof}.null__{c}") if c in (raw.columns if prof == "r" else cleaned.columns) else F.lit(0)
+
+    both = rp.select(F.struct(*rp.columns).alias("r")).withColumn(
+        "c", cp.select(F.struct(*cp.columns)).scalar())
+    entries = [F.struct(F.lit(c).alias("column"), count("r", c).cast("long").alias("nulls_raw"),
+                        count("c", c).cast("long").alias("nulls_clean")) for c in cols]
+    sum_r = sum((count("r", c).cast("long") for c in cols), F.lit(0).cast("long"))
+    sum_c = sum((count("c", c).cast("long") for c in cols), F.lit(0).cast("long"))
+    entries.append(F.struct(F.lit("ALL").alias("column"), sum_r.alias("nulls_raw"), sum_c.alias("nulls_clean")))
+    out = both.select(F.inline(F.array(*entries)))
+    return out.select("column", "nulls_raw", "nulls_clean",
                       _status(F.col("nulls_raw"), "WARN").alias("status_raw"),
                       _status(F.col("nulls_clean"), "FAIL").alias("status_clean"))
 
 
-def _text_columns(df: DataFrame) -> list[str]:
-    return [c for c in presets.SUBSCRIBER_COLUMNS
-            if c in df.columns and isinstance(df.schema[c].dataType, T.StringType)]
-
-
-def blank_profile(raw: DataFrame) -> DataFrame:
+def blank_profile(raw: DataFrame, raw_prof: DataFrame | None = None) -> DataFrame:
     """Non-null text values that are empty or only Unicode white space, per text column with any."""
+    rp = raw_prof if raw_prof is not None else raw_profile(raw)
     cols = _text_columns(raw)
-    one = raw.agg(*[F.count_if(F.col(c).rlike(BLANK_TEXT)).alias(c) for c in cols])
-    out = _stack(one, [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("blank_values")) for c in cols])
+    out = _stack(rp, [F.struct(F.lit(c).alias("column"), F.col(f"blank__{c}").cast("long").alias("blank_values"))
+                      for c in cols])
     return out.filter(F.col("blank_values") > 0).withColumn("status", F.lit("WARN"))
 
 
-def total_charges_parse(raw: DataFrame) -> DataFrame:
+def total_charges_parse(raw: DataFrame, raw_prof: DataFrame | None = None) -> DataFrame:
     """How many lifetime totals failed to parse and how they were filled (all raw rows)."""
-    parsed = parse_total_charges(F.col("TotalCharges"))
-    product = F.col("tenure").cast("double") * nan_to_null(F.col("MonthlyCharges").cast("double"))
-    bad = parsed.isNull()
-    one = raw.agg(F.count_if(bad).alias("n"), F.count_if(bad & product.isNotNull()).alias("p"))
-    return one.select(F.col("n").cast("long").alias("not_numeric"), F.col("p").cast("long").alias("filled_product"),
-                      (F.col("n") - F.col("p")).cast("long").alias("filled_zero"),
-                      F.when(F.col("n") > 0, F.lit("FIXED")).otherwise(F.lit("PASS")).alias("status"))
+    rp = raw_prof if raw_prof is not None else raw_profile(raw)
+    n, p = F.col("tc_bad"), F.col("tc_product")
+    return rp.select(n.cast("long").alias("not_numeric"), p.cast("long").alias("filled_product"),
+                     (n - p).cast("long").alias("filled_zero"),
+                     F.when(n > 0, F.lit("FIXED")).otherwise(F.lit("PASS")).alias("status"))
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
@@ -125,20 +166,11 @@ def domain_violations(cleaned: DataFrame, allowed: dict | None = None) -> DataFr
     return tagged.groupBy("column", "value").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-VALIDITY_RULES = [
-    ("negative_tenure", "FAIL", lambda: F.col("tenure") < 0),
-    ("nonpositive_monthly", "WARN", lambda: F.col("MonthlyCharges") <= 0),
-    ("negative_total", "FAIL", lambda: F.col("TotalCharges") < 0),
-    ("invalid_key", "FAIL", lambda: F.col("customerID").rlike(BLANK_TEXT)),
-    ("total_below_monthly", "WARN", lambda: (F.col("tenure") >= 2) & (F.col("TotalCharges") < F.col("MonthlyCharges"))),
-]
-
-
-def validity_counts(cleaned: DataFrame) -> DataFrame:
+def validity_counts(cleaned: DataFrame, clean_prof: DataFrame | None = None) -> DataFrame:
     """Counts of the five value rules; nulls break no rule; all five rows always."""
-    one = cleaned.agg(*[F.count_if(F.coalesce(p(), F.lit(False))).alias(n) for n, _, p in VALIDITY_RULES])
-    return _stack(one, [F.struct(F.lit(n).alias("rule"), F.col(n).cast("long").alias("records_affected"),
-                                 _status(F.col(n), s).alias("status")) for n, s, _ in VALIDITY_RULES])
+    cp = clean_prof if clean_prof is not None else clean_profile(cleaned)
+    return _stack(cp, [F.struct(F.lit(n).alias("rule"), F.col(f"rule__{n}").cast("long").alias("records_affected"),
+                                _status(F.col(f"rule__{n}"), s).alias("status")) for n, s, _ in VALIDITY_RULES])
 
 
 def iqr_outliers(cleaned: DataFrame, cols: list[str] | None = None, k: float = 1.5) -> DataFrame:
@@ -167,16 +199,11 @@ def iqr_outliers(cleaned: DataFrame, cols: list[str] | None = None, k: float = 1
     return one.select(F.inline(F.array(*rows)))
 
 
-CONSISTENCY_RULES = [("phone_multiple_lines", "PhoneService", "No", "MultipleLines", "No phone service")] + [
-    (f"internet_{svc}", "InternetService", "No", svc, "No internet service") for svc in presets.ADDON_SERVICES]
-
-
-def consistency_violations(cleaned: DataFrame) -> DataFrame:
+def consistency_violations(cleaned: DataFrame, clean_prof: DataFrame | None = None) -> DataFrame:
     """Rows whose service columns contradict the phone or internet status (a null value counts)."""
-    one = cleaned.agg(*[F.count_if((F.col(cc) == cv) & ~F.col(tc).eqNullSafe(tv)).alias(n)
-                        for n, cc, cv, tc, tv in CONSISTENCY_RULES])
-    return _stack(one, [F.struct(F.lit(n).alias("rule"), F.col(n).cast("long").alias("records_affected"),
-                                 _status(F.col(n), "WARN").alias("status")) for n, *_ in CONSISTENCY_RULES])
+    cp = clean_prof if clean_prof is not None else clean_profile(cleaned)
+    return _stack(cp, [F.struct(F.lit(n).alias("rule"), F.col(f"rule__{n}").cast("long").alias("records_affected"),
+                                _status(F.col(f"rule__{n}"), "WARN").alias("status")) for n, *_ in CONSISTENCY_RULES])
 
 
 def payment_methods(cleaned: DataFrame) -> DataFrame:
@@ -184,6 +211,12 @@ def payment_methods(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("PaymentMethod").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
+def _shared(spark: SparkSession, one_row: DataFrame) -> DataFrame:
+    """A one-row aggregate as a scalar subquery, so every check reading it reuses one evaluation."""
+    packed = one_row.select(F.struct(*one_row.columns).alias("p")).scalar()
+    return spark.range(1).select(packed.alias("p")).select("p.*")
+
+
 def quality_report(spark: SparkSession, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Every check of the cleaning job as (check, column, status, records_affected)."""
     def log(df: DataFrame, check: str, column, status, count) -> DataFrame:
@@ -191,17 +224,18 @@ def quality_report(spark: SparkSession, raw: DataFrame, cleaned: DataFrame) -> D
         return df.select(F.lit(check).alias("check"), col.alias("column"), status.alias("status"),
                          count.cast("long").alias("records_affected"))
 
+    rp, cp = _shared(spark, raw_profile(raw)), _shared(spark, clean_profile(cleaned))
     schema = schema_check(spark, raw.columns)
     schema_rows = log(schema, "schema_check", F.col("column"), F.col("status"), F.lit(1))
     schema_pass = log(schema.agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 0), "schema_check", None,
                       F.lit("PASS"), F.lit(0))
-    nulls = null_profile(raw, cleaned).filter(F.col("column") != "ALL")
+    nulls = null_profile(raw, cleaned, rp, cp).filter(F.col("column") != "ALL")
     parts = [
         schema_rows, schema_pass,
         log(nulls, "null_profile_raw", F.col("column"), F.col("status_raw"), F.col("nulls_raw")),
         log(nulls, "null_profile_clean", F.col("column"), F.col("status_clean"), F.col("nulls_clean")),
-        log(blank_profile(raw), "blank_profile", F.col("column"), F.col("status"), F.col("blank_values")),
-        log(total_charges_parse(raw), "total_charges_parse", F.lit("TotalCharges"), F.col("status"),
+        log(blank_profile(raw, rp), "blank_profile", F.col("column"), F.col("status"), F.col("blank_values")),
+        log(total_charges_parse(raw, rp), "total_charges_parse", F.lit("TotalCharges"), F.col("status"),
             F.col("not_numeric")),
     ]
     dk = duplicate_keys(raw).agg(F.coalesce(F.sum("surplus"), F.lit(0)).alias("n"))
@@ -211,10 +245,10 @@ def quality_report(spark: SparkSession, raw: DataFrame, cleaned: DataFrame) -> D
     dv_all = spark.createDataFrame([(c,) for c in presets.ALLOWED_VALUES], "column string") \
         .join(dv, "column", "left").select("column", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
     parts.append(log(dv_all, "domain_violations", F.col("column"), _status(F.col("n"), "WARN"), F.col("n")))
-    parts.append(log(validity_counts(cleaned), "validity_counts", F.col("rule"), F.col("status"),
+    parts.append(log(validity_counts(cleaned, cp), "validity_counts", F.col("rule"), F.col("status"),
                      F.col("records_affected")))
     parts.append(log(iqr_outliers(cleaned), "iqr_outliers", F.col("column"), F.col("status"), F.col("outliers")))
-    parts.append(log(consistency_violations(cleaned), "consistency_violations", F.col("rule"), F.col("status"),
+    parts.append(log(consistency_violations(cleaned, cp), "consistency_violations", F.col("rule"), F.col("status"),
                      F.col("records_affected")))
     pm = payment_methods(cleaned).agg(F.count(F.lit(1)).alias("n"))
     parts.append(log(pm, "payment_methods", F.lit("PaymentMethod"), F.lit("PASS"), F.col("n")))
