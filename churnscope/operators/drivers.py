@@ -15,6 +15,7 @@ from churnscope import presets
 from churnscope.functions.columns import churn_flag, pct, round_half_even, safe_div
 from churnscope.functions.rules import Rule, membership, rule_column
 from churnscope.functions.stats import chi2_sf, pearson_p_value
+from churnscope.operators.quantiles import exact_quantiles
 
 
 def _position(names: list[str], col):
@@ -117,18 +118,17 @@ def category_spread(lift: DataFrame) -> DataFrame:
 def median_split_churn(df: DataFrame, factors: list[str] | None = None) -> DataFrame:
     """Churn above and at-or-below each numeric factor's interpolated median; the larger is reported."""
     factors = factors or presets.NUMERIC_FACTORS
-    med = df.select(F.struct(*[F.percentile(F.col(f).cast("double"), 0.5).alias(f) for f in factors])).scalar()
     y = churn_flag()
-    split = df.withColumn("_m", med)
-    one = split.agg(*[F.avg(F.when(F.col(f) > F.col(f"_m.{f}"), y)).alias(f"a{i}") for i, f in enumerate(factors)],
-                    *[F.avg(F.when(F.col(f) <= F.col(f"_m.{f}"), y)).alias(f"b{i}") for i, f in enumerate(factors)],
-                    F.first("_m").alias("_m"))
-    rows = []
-    for i, f in enumerate(factors):
-        a, b = pct(F.col(f"a{i}")), pct(F.col(f"b{i}"))
-        rows.append(F.struct(F.lit(f).alias("factor"), F.col(f"_m.{f}").alias("median"), a.alias("above_pct"),
-                             b.alias("below_pct"), F.greatest(a, b).alias("reported_pct")))
-    return one.select(F.inline(F.array(*rows)))
+    long = df.select(y.alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("factor"), F.col(f).cast("double").alias("x")) for f in factors])).alias("e")) \
+        .select("_y", "e.*").filter(F.col("x").isNotNull() & ~F.isnan(F.col("x")))
+    med = exact_quantiles(long, "x", [0.5], ["factor"]).select("factor", F.col("q")[0].alias("median"))
+    x, m = F.col("x"), F.col("median")
+    g = long.join(F.broadcast(med), "factor").groupBy("factor", "median").agg(
+        F.avg(F.when(x > m, F.col("_y"))).alias("a"), F.avg(F.when(x <= m, F.col("_y"))).alias("b"))
+    a, b = pct(F.col("a")), pct(F.col("b"))
+    return g.select("factor", "median", a.alias("above_pct"), b.alias("below_pct"),
+                    F.greatest(a, b).alias("reported_pct"))
 
 
 def top_churn_drivers(pb: DataFrame, cv: DataFrame, split: DataFrame, spread: DataFrame) -> DataFrame:

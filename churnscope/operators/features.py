@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope import presets
+from churnscope.operators.quantiles import exact_quantiles
 from churnscope.functions.columns import bands, round_half_even, round_like_python, tenure_fraction
 
 
@@ -40,7 +41,7 @@ def _clamp(raw: Column, lo: float | None, hi: float) -> Column:
 
 def monthly_charge_quartiles(df: DataFrame, col: str = "MonthlyCharges") -> Column:
     """Interpolated q25, q50, q75 of the non-null values as one scalar array Column."""
-    return df.select(F.percentile(F.col(col), [0.25, 0.5, 0.75]).alias("q")).scalar()
+    return exact_quantiles(df, col, [0.25, 0.5, 0.75]).select("q").scalar()
 
 
 def tenure_bucket(tenure: Column) -> Column:

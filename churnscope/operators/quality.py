@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from churnscope import presets
 from churnscope.functions.columns import pct, round_half_even
 from churnscope.operators.cleaning import BLANK_TEXT, parse_total_charges, nan_to_null
+from churnscope.operators.quantiles import exact_quantiles
 
 LOG_SCHEMA = T.StructType([
     T.StructField("check", T.StringType()), T.StructField("column", T.StringType()),
@@ -174,29 +175,26 @@ def validity_counts(cleaned: DataFrame, clean_prof: DataFrame | None = None) ->
 
 
 def iqr_outliers(cleaned: DataFrame, cols: list[str] | None = None, k: float = 1.5) -> DataFrame:
-    """Values strictly outside [q25 - k*IQR, q75 + k*IQR] per column; rows are kept."""
+    """Values strictly outside [q25 - k*IQR, q75 + k*IQR] per column; rows are kept.
+
+    Quartiles are exact (interpolated) and computed per column from the
+    unpivoted values without gathering a column into one task.
+    """
     cols = cols or ["tenure", "MonthlyCharges", "TotalCharges"]
-    stats = cleaned.agg(*[F.struct(F.percentile(F.col(c).cast("double"), [0.25, 0.75]).alias("q"),
-                                   F.min(F.col(c).cast("double")).alias("mn"),
-                                   F.max(F.col(c).cast("double")).alias("mx")).alias(c) for c in cols])
-    s = stats.select(F.struct(*cols).alias("s")).scalar()
-    fenced = cleaned.withColumn("_s", s)
-
-    def fence(c):
-        q25, q75 = F.col(f"_s.{c}.q")[0], F.col(f"_s.{c}.q")[1]
-        return (F.col(c) < q25 - k * (q75 - q25)) | (F.col(c) > q75 + k * (q75 - q25))
-
-    one = fenced.agg(*[F.count_if(fence(c)).alias(f"n_{c}") for c in cols], F.first("_s").alias("_s"))
-    rows = []
-    for c in cols:
-        q25, q75 = F.col(f"_s.{c}.q")[0], F.col(f"_s.{c}.q")[1]
-        iqr = q75 - q25
-        n = F.col(f"n_{c}")
-        rows.append(F.struct(F.lit(c).alias("column"), q25.alias("q25"), q75.alias("q75"),
-                             (q25 - k * iqr).alias("lower"), (q75 + k * iqr).alias("upper"),
-                             n.cast("long").alias("outliers"), F.col(f"_s.{c}.mn").alias("min"),
-                             F.col(f"_s.{c}.mx").alias("max"), _status(n, "WARN").alias("status")))
-    return one.select(F.inline(F.array(*rows)))
+    long = cleaned.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])).alias("e")) \
+        .select("e.*")
+    quart = exact_quantiles(long, "value", [0.25, 0.75], ["column"])
+    fences = quart.select("column", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q75")).withColumns({
+        "lower": F.col("q25") - k * (F.col("q75") - F.col("q25")),
+        "upper": F.col("q75") + k * (F.col("q75") - F.col("q25"))})
+    v = F.col("value")
+    counted = long.join(F.broadcast(fences), "column").groupBy("column").agg(
+        F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    out = fences.join(counted, "column")
+    return out.select("column", "q25", "q75", "lower", "upper", F.col("outliers").cast("long"), "min", "max",
+                      _status(F.col("outliers"), "WARN").alias("status"))
 
 
 def consistency_violations(cleaned: DataFrame, clean_prof: DataFrame | None = None) -> DataFrame:
