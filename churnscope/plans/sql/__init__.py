@@ -17,7 +17,7 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
 
 
-def reference_queries() -> dict[str, str]:
+def expected_result_sql() -> dict[str, str]:
     """Job name -> complete DuckDB SQL."""
     prelude = _read("_featured.sql")
     out = {}

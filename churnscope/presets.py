@@ -94,7 +94,7 @@ ENGAGEMENT_CONTRACT_POINTS = {"Month-to-month": 5, "One year": 15, "Two year": 2
 HEALTH_CONTRACT_POINTS = {"Month-to-month": 5, "One year": 18, "Two year": 25}
 MAX_TENURE_MONTHS = 72
 
-# Reference date from which signup months are derived (as of the export end).
+# As-of date from which signup months are derived (as of the export end).
 COHORT_AS_OF = "2026-06-01"
 COHORT_MARKS = [0, 3, 6, 12, 18, 24, 36, 48, 60, 72]
 COHORT_MIN_SIZE = 5

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job that has expected-result SQL gives the same rows as DuckDB over the same tables."""
 
 import math
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from churnscope.plans import analyses, cleaning, modeling, portfolio, state
-from churnscope.plans.sql import reference_queries
+from churnscope.plans.sql import expected_result_sql
 
 MODULES = (cleaning, portfolio, analyses, modeling, state)
 TABLES = ("subscriber_extract", "model_scores", "audience_rules", "campaigns")
@@ -47,10 +47,10 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_queries()))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+@pytest.mark.parametrize("name", sorted(expected_result_sql()))
+def test_job_matches_expected_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
-    cols, expected = duck(path, reference_queries()[name])
+    cols, expected = duck(path, expected_result_sql()[name])
     got_df = job(name)(spark, path)
     assert got_df.columns == cols
     got = [tuple(r) for r in got_df.collect()]
