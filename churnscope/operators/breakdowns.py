@@ -82,6 +82,11 @@ def churn_by_revenue_segment(df: DataFrame) -> DataFrame:
                                            "monthly_revenue": F.sum("MonthlyCharges")})
 
 
+def churn_by_loyalty_segment(df: DataFrame) -> DataFrame:
+    return churn_by(df, "LoyaltySegment", {"mean_monthly": F.avg("MonthlyCharges"), "mean_tenure": F.avg("tenure"),
+                                           "mean_clv": F.avg("CLV_Estimate")})
+
+
 def band_labels(edges: list) -> list[str]:
     return [f"{lo:g}-{hi:g}" for lo, hi in zip(edges[:-1], edges[1:])]
 

@@ -73,6 +73,11 @@ def churn_by_revenue_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.churn_by_revenue_segment(_featured(spark, data_dir))
 
 
+def churn_by_loyalty_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn, mean charge, tenure and lifetime value per loyalty stage (New, Growing, Loyal, Champion)."""
+    return B.churn_by_loyalty_segment(_featured(spark, data_dir))
+
+
 def lifecycle_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate in the early, middle and late tenure phases."""
     return B.lifecycle_churn(_featured(spark, data_dir))
