@@ -73,7 +73,10 @@ def _bucketed_quantiles(vals: DataFrame, probs: list[float], by: list[str], buck
     # Each bucket is ordered on its own; the rows holding a wanted rank are kept.
     wv = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = bucketed.withColumn("_cum", F.sum("_c").over(wv))
-    hit = ranked.join(F.broadcast(targets), [*by, "_b"]).withColumn("_hi", F.col("_off") + F.col("_cum")) \
+    # Without groups the targets are at most two rows per quantile and are broadcast; with groups they grow
+    # with the group count, so the join is left to the planner (AQE broadcasts it only if it proves small).
+    targets = targets if by else F.broadcast(targets)
+    hit = ranked.join(targets, [*by, "_b"]).withColumn("_hi", F.col("_off") + F.col("_cum")) \
         .filter((F.col("_rank") < F.col("_hi")) & (F.col("_rank") >= F.col("_hi") - F.col("_c")))
     per_q = hit.groupBy(*by, "_qi").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
