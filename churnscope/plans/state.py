@@ -93,7 +93,8 @@ def insights_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     report = R.nest(_report_sections(spark, data_dir), ONE_ROW_SECTIONS)
     path = out_dir or output_dir(spark, os.path.join("insights_report", folder_tag(data_dir)))
     json_report_sink(report, path)
-    return report
+    # The written document, read back with the report's own schema: its sections are not computed again.
+    return json_report_scan(spark, path, report.schema)
 
 
 def saved_report_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
 """Plan checks on the real tables: no Python evaluation, pruned scans, jobs run end to end."""
 
+import math
 import os
 
 import pytest
 
+from churnscope.operators import reporting as R
 from churnscope.plans import analyses, cleaning, modeling, portfolio, state
 
 
@@ -43,3 +45,20 @@ def test_analysis_run_resumes(spark, data_root, scratch_dir):
     assert set(first.values()) == {"ran"}
     again = {r["step"]: r["status"] for r in state.analysis_run(spark, d, scratch_dir, include_models=False).collect()}
     assert set(again.values()) == {"skipped"}
+
+
+def _same_value(a, b):
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_same_value(a[k], b[k]) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
+        return True
+    return a == b
+
+
+def test_written_report_reads_back_exactly(spark, data_root, scratch_dir):
+    d = os.path.join(data_root, "odd")
+    saved = state.insights_report(spark, d, os.path.join(scratch_dir, "report")).first().asDict(recursive=True)
+    direct = R.nest(state._report_sections(spark, d), state.ONE_ROW_SECTIONS).first().asDict(recursive=True)
+    assert _same_value(saved, direct)
