@@ -119,3 +119,13 @@ def test_point_biserial_matches_numpy(spark):
     df = spark.createDataFrame([(float(a), "Yes" if b else "No") for a, b in zip(x, y)], "tenure double, Churn string")
     r = D.point_biserial(df, ["tenure"]).first()
     assert r["r"] == round(float(np.corrcoef(x, y)[0, 1]), 4) and r["direction"] == "positive" and r["significant"]
+
+
+def test_logrank_without_events_and_with_null_groups(spark):
+    # Three contract groups, none churned, plus rows whose group value is missing.
+    rows = [(t, "No", g, None) for g in ("Month-to-month", "One year", "Two year") for t in (0, 3, 12)]
+    rows += [(5, "No", None, None)]
+    df = spark.createDataFrame(rows, "tenure int, Churn string, Contract string, InternetService string")
+    out = {r["group_column"]: r for r in V.logrank_test(spark, df).collect()}
+    assert out["Contract"]["statistic"] == 0.0 and out["Contract"]["dof"] == 2
+    assert out["InternetService"]["statistic"] == 0.0 and out["InternetService"]["dof"] == 0
