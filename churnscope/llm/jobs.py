@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.substring_dedup import drop_repeated_passages
+from churnscope.llm.suffix_dedup import drop_repeated_bytes
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +22,9 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from each document because an earlier one has the same 13 in a row."""
     found = drop_repeated_passages(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because an earlier one has the same 50 in a row."""
+    found = drop_repeated_bytes(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -61,13 +61,19 @@ def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def may_repeat(hashes: np.ndarray, said: pa.Table, width: int) -> np.ndarray:
-    """Which hashes of a bucket have an estimate of two or more, by the answers of `repeated_cells`."""
-    parts = [np.cumsum(exchange.unpack(x.as_py())[0], dtype=np.uint64) for x in said["body"]]
-    repeated = np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
-    found = np.arange(len(hashes))
-    for row in range(ROWS):
-        found = found[among(_cells(hashes[found], row, width), repeated)]
-    out = np.zeros(len(hashes), bool)
-    out[found] = True
-    return out
+class Estimate:
+    """What the answers of `repeated_cells` tell a bucket about its hashes."""
+
+    def __init__(self, said: pa.Table, width: int):
+        parts = [np.cumsum(exchange.unpack(x.as_py())[0], dtype=np.uint64) for x in said["body"]]
+        self.repeated = np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
+        self.width = width
+
+    def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes have an estimated count of two or more."""
+        found = np.arange(len(hashes))
+        for row in range(ROWS):
+            found = found[among(_cells(hashes[found], row, self.width), self.repeated)]
+        out = np.zeros(len(hashes), bool)
+        out[found] = True
+        return out

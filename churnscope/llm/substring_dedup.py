@@ -74,7 +74,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def repeated_windows(bucket: int, table: pa.Table, said: pa.Table) -> pa.Table:
         ids, texts = exchange.documents(table)
         first = _window_hashes(texts, window)
-        found = np.flatnonzero(sketch.may_repeat(first, said, width))
+        found = np.flatnonzero(sketch.Estimate(said, width).may_repeat(first))
         second, owner = _second_half(texts, window, ids)
         first, second, owner = first[found], second[found], owner[found]
         order = np.lexsort((owner, second, first))
