@@ -24,7 +24,7 @@ NO_ID = np.iinfo(np.int64).max
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays as compressed bytes; equal places of all items lie together, as they compress best."""
-    planes = [(a.dtype.str, np.ascontiguousarray(a).view(np.uint8).reshape(len(a), -1).T.copy()) for a in arrays]
+    planes = [(a.dtype.str, np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.copy()) for a in arrays]
     raw = pickle.dumps(planes, protocol=5)
     return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
@@ -67,7 +67,7 @@ def deal(docs: DataFrame, id_col: str, text_col: str, n_buckets: int) -> DataFra
 
 
 def documents(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
-    """Ids and texts of a bucket, ordered by id."""
+    """Ids and texts of a bucket, ordered by id and text."""
     ids, texts = [], []
     for body in table["body"]:
         own, lengths, data = unpack(body.as_py())
@@ -78,7 +78,8 @@ def documents(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
     if not ids:
         return np.zeros(0, np.int64), []
     ids = np.concatenate(ids)
-    order = np.argsort(ids, kind="stable")
+    numbers = ids.tolist()
+    order = sorted(range(len(texts)), key=lambda i: (numbers[i], texts[i]))
     return ids[order], [texts[i] for i in order]
 
 

@@ -7,9 +7,13 @@ compare between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.bpe import encode_and_decode
+from churnscope.llm.simhash import near_duplicates
 from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.suffix_dedup import drop_repeated_bytes
 
@@ -28,3 +32,20 @@ def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from each document because an earlier one has the same 50 in a row."""
     found = drop_repeated_bytes(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def bpe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of each document and the text they decode to, as digests."""
+    return token_digests(_table(spark, data_dir, "documents"))
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) with the byte-level tokenizer of the folder TOKENIZER_DIR."""
+    found = encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
+    return near_duplicates(_table(spark, data_dir, "documents"))

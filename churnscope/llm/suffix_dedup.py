@@ -22,6 +22,7 @@ from churnscope.llm.windows import byte_run_hashes, byte_sums, chunks, covered
 BUCKET_BYTES = 8 << 20
 ANCHOR = 24
 SHALLOW = 16
+CHUNK_BYTES = 1 << 18
 
 
 def sort_suffixes(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +124,7 @@ class Pieces:
 
 
 def _anchor_keys(texts: list[bytes], length: int) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(Pieces(texts[a:b], length).keys for a, b in chunks(texts))])
+    return np.concatenate([np.zeros(0, np.uint64), *(Pieces(texts[a:b], length).keys for a, b in chunks(texts, CHUNK_BYTES))])
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -184,7 +185,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         ids, texts = exchange.documents(table)
         found = []
         known = sketch.Estimate(said, width)
-        for a, b in chunks(texts):
+        for a, b in chunks(texts, CHUNK_BYTES):
             pieces = Pieces(texts[a:b], length)
             own = np.flatnonzero(known.may_repeat(pieces.keys))
             hashes, sizes = pieces.hashes(length)[own], (pieces.ends - pieces.starts)[own] + length - 1
@@ -205,7 +206,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if len(one):
             high = np.maximum.reduceat(high[order], np.flatnonzero(new))
         parts = []
-        for k, (own, top) in exchange.split_by_slice(exchange.slice_of(keys[one], n), one, high):
+        for k, (own, top) in exchange.split_by_slice(exchange.slice_of(keys[one], 4 * n), one, high):
             parts.append((k, exchange.pack(hashes[own], sizes[own], low[own], top, text[ranges(begins[own], sizes[own])])))
         return exchange.messages(bucket, [k for k, _ in parts], [x for _, x in parts])
 
@@ -223,7 +224,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         order = np.argsort(known)
         known, begins = known[order], begins[order]
         n_removed, n_spans, kept = [], [], []
-        for a, b in chunks(texts):
+        for a, b in chunks(texts, CHUNK_BYTES):
             pieces = Pieces(texts[a:b], length)
             hashes = pieces.hashes(length)
             hit = np.flatnonzero(sketch.among(hashes, known))
