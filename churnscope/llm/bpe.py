@@ -131,7 +131,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
 
     def join_by_position(bucket: int, table: pa.Table, said: pa.Table) -> pa.Table:
         ids, texts = exchange.documents(table)
-        found, slices, _ = _word_table(texts, n)
+        found, slices, sizes = _word_table(texts, n)
         counts, begins, flat, at = np.zeros(len(slices), np.int64), np.zeros(len(slices), np.int64), [np.zeros(0, np.int32)], 0
         order = np.argsort(slices, kind="stable")
         of_slice = {k: own for k, (own,) in exchange.split_by_slice(slices[order], order)}
@@ -143,7 +143,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
             at += len(tokens)
         flat, which = np.concatenate(flat), found.indices.to_numpy()
         piece, edges = pieces(shared.value), np.cumsum([0, *map(len, texts)])
-        word_ends = np.cumsum(found.dictionary.binary_length().to_numpy().astype(np.int64)[which]) if len(which) else np.zeros(0, np.int64)
+        word_ends = np.cumsum(sizes[which])
         first = np.concatenate([[0], np.searchsorted(word_ends, edges[1:], side="right")])
         all_ids, decoded = [], []
         for i in range(len(texts)):

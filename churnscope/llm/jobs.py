@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm import quality, secrets
 from churnscope.llm.bpe import encode_and_decode
+from churnscope.llm.sharding import shard_in_proportion
 from churnscope.llm.simhash import near_duplicates
 from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.suffix_dedup import drop_repeated_bytes
@@ -49,3 +51,31 @@ def token_digests(docs: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it is worth keeping."""
+    docs = _table(spark, data_dir, "documents")
+    return quality.judge(docs, quality.train(docs, _table(spark, data_dir, "labels")))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of each document: counts of the known forms and the places of all."""
+    docs = _table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_samples(docs)))
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = places(F.filter("secrets", lambda s: s["kind"] != "random"))
+    return found.select("doc_id", of("assign"), of("access"), of("hex"), F.sha2(known, 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document, with every shard holding the same mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shard_in_proportion(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

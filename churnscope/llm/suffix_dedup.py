@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from churnscope.llm import exchange, sketch
-from churnscope.llm.windows import byte_run_hashes, byte_sums, chunks, covered
+from churnscope.llm.windows import byte_run_hashes, byte_sums, chunks, covered, mix
 
 BUCKET_BYTES = 8 << 20
 ANCHOR = 24
@@ -117,7 +117,8 @@ class Pieces:
         ends = np.append(at[1:], len(anchor))
         keep = whole[at]
         self.starts, self.ends = at[keep], ends[keep]
-        self.keys, self.text = grams[anchor[self.starts]], text[self.starts]
+        # anchors have small hashes; mixed again, they spread over the whole range
+        self.keys, self.text = mix(grams[anchor[self.starts]] + np.uint64(1)), text[self.starts]
 
     def hashes(self, length: int) -> np.ndarray:
         return byte_run_hashes(self.sums, self.starts, self.ends + length - 1)
