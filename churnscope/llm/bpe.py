@@ -22,7 +22,7 @@ from churnscope.llm import exchange
 from churnscope.llm.suffix_dedup import ranges
 from churnscope.llm.windows import IS_SPACE, byte_run_hashes, byte_sums
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 12 << 20
 
 
 @cache
@@ -74,6 +74,12 @@ def words(data: np.ndarray, text_ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
 
 
+def joined(values: pa.BinaryArray) -> bytes:
+    """All values, one after the other."""
+    end = int(np.frombuffer(values.buffers()[1], np.int32)[len(values)]) if len(values) else 0
+    return values.buffers()[2].slice(0, end).to_pybytes() if end else b""
+
+
 def _word_table(texts: list[bytes], n_slices: int) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
     """The words of a bucket, and the slice and length of each distinct one."""
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -150,7 +156,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
             mine = which[first[i] : first[i + 1]]
             own = flat[ranges(begins[mine], counts[mine])] if len(mine) else flat[:0]
             all_ids.append(own)
-            decoded.append(b"".join(piece.take(pa.array(own)).to_pylist()).decode("utf-8", "replace"))
+            decoded.append(joined(piece.take(pa.array(own))).decode("utf-8", "replace"))
         lengths = np.fromiter(map(len, all_ids), np.int64, len(all_ids))
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(np.concatenate([flat[:0], *all_ids])))
         return pa.table({id_col: pa.array(ids, mask=ids == exchange.NO_ID), "ids": lists, "decoded": pa.array(decoded, pa.string())})

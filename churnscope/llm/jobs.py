@@ -8,18 +8,23 @@ compare between runs.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import quality, secrets
+from churnscope.llm import quality, secrets, url_filter, warc
 from churnscope.llm.bpe import encode_and_decode
+from churnscope.llm.decontamination import contaminated
 from churnscope.llm.sharding import shard_in_proportion
 from churnscope.llm.simhash import near_duplicates
 from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.suffix_dedup import drop_repeated_bytes
 
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -79,3 +84,26 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return shard_in_proportion(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items found."""
+    return contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed, by the listed rule or by mined ones."""
+    return url_filter.judge(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared checkpoint folder and list the records read back."""
+    folder = f"{spark.sparkContext.getCheckpointDir()}/archives-{uuid.uuid4()}"
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder).where("problem is null")
+
+    def page(field: str) -> Column:
+        return F.regexp_extract(field, r"^<urn:page:(\d+)>$", 1).try_cast("long")
+
+    digest = F.when(F.col("type") == "revisit", F.replace("digest", F.lit("sha256:"), F.lit(""))).otherwise(F.sha2("payload", 256))
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
