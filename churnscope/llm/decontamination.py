@@ -19,8 +19,8 @@ MASKS = ["11101011", "11010111"]
 SPAN = len(MASKS[0])
 #: Benchmark tables of at most this size are sent to every executor.
 BROADCAST_BYTES = 64 << 20
-#: Length in bits of the hashes that a table of flags tells apart.
-FLAG_BITS = 20
+#: Flags take this many numbers of 64 bits.
+FLAG_WORDS = 4096
 
 
 def words(text: Column) -> Column:
@@ -34,42 +34,42 @@ def _seed(place: Column, mask: str) -> Column:
     return F.xxhash64(F.lit(mask), *(F.get("words", place + i) for i, c in enumerate(mask) if c == "1"))
 
 
-def _flag(wanted: str, value: Column) -> Column:
-    return F.get(wanted, F.shiftrightunsigned(value, 64 - FLAG_BITS).cast("int"))
+def _flags(hashes: DataFrame) -> Column:
+    """A fixed-size list of bits, set at the first bits of every hash in the table's one column."""
+    places = hashes.toDF("hash").select(F.shiftrightunsigned("hash", 52).alias("word"), F.shiftrightunsigned("hash", 46).bitwiseAND(63).cast("int").alias("bit"))
+    used = {r.word: r.bits for r in places.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).collect()}
+    return F.split(F.lit(",".join(str(used.get(i, 0)) for i in range(FLAG_WORDS))), ",").cast("array<bigint>")
+
+
+def _flagged(flags: Column, value: Column) -> Column:
+    bits = F.get(flags, F.shiftrightunsigned(value, 52).cast("int"))
+    return F.getbit(bits, F.shiftrightunsigned(value, 46).bitwiseAND(63).cast("int")) == 1
 
 
-def _stretches(texts: DataFrame, margin: int, wanted: Column | None = None) -> DataFrame:
+def _stretches(texts: DataFrame, margin: int, known_words: Column | None = None, known_seeds: Column | None = None) -> DataFrame:
     """The seeds of every text with the words around them: (other columns, seed, around).
 
-    `wanted` flags the first bits of the words and seeds to look for.  Places
-    without flagged words, then seeds without a flag, drop out before they
-    become rows.
+    With flags of the words and seeds to look for, places without known words and
+    then those without a known seed drop out before they become rows.
     """
     last = F.size("words") - SPAN
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    if wanted is None:
+    if known_words is None:
         texts = texts.withColumn("starts", starts)
     else:
         always = [i for i in range(SPAN) if all(m[i] == "1" for m in MASKS)]
-        texts = texts.withColumn("wanted", wanted).withColumn("known", F.transform("words", lambda w: _flag("wanted", w)))
+        texts = texts.withColumn("known", F.transform("words", lambda w: _flagged(known_words, w)))
         texts = texts.withColumn("starts", F.filter(starts, lambda p: reduce(and_, (F.get("known", p + i) for i in always))))
 
     def of_mask(mask: str) -> Column:
-        places = F.col("starts") if wanted is None else F.filter("starts", lambda p: _flag("wanted", _seed(p, mask)))
+        places = F.col("starts") if known_seeds is None else F.filter("starts", lambda p: _flagged(known_seeds, _seed(p, mask)))
         around = F.sequence(F.lit(-margin), F.lit(SPAN + margin - 1))
         return F.transform(places, lambda p: F.struct(_seed(p, mask).alias("seed"), F.transform(around, lambda i: F.get("words", p + i)).alias("around")))
 
-    kept = [c for c in texts.columns if c not in ("words", "wanted", "known", "starts")]
+    kept = [c for c in texts.columns if c not in ("words", "known", "starts")]
     return texts.select(*kept, F.explode(F.concat(*(of_mask(m) for m in MASKS))).alias("found")).select(*kept, "found.*")
 
 
-def _flags(hashes: DataFrame) -> Column:
-    """A list with a yes at the first bits of every hash in the table's one column."""
-    used = hashes.toDF("hash").select(F.shiftrightunsigned("hash", 64 - FLAG_BITS).alias("id"), F.lit(True).alias("yes")).distinct()
-    every = hashes.sparkSession.range(1 << FLAG_BITS).join(used, "id", "left").select(F.struct("id", F.coalesce("yes", F.lit(False)).alias("yes")).alias("flag"))
-    return every.agg(F.sort_array(F.collect_list("flag"))["yes"]).scalar()
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", least_words: int = 13, least_share: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark passage: (id_col, item_col, compared, equal).
 
@@ -86,7 +86,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     if size * len(MASKS) * 8 * (SPAN + 2 * margin + 8) <= BROADCAST_BYTES:
         table = F.broadcast(table)
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
-    hits = _stretches(texts, margin, _flags(table.select("seed").union(items.select(F.explode("words"))))).join(table, "seed")
+    hits = _stretches(texts, margin, _flags(items.select(F.explode("words"))), _flags(table.select("seed"))).join(table, "seed")
     same = F.zip_with("around", "item_around", lambda a, b: F.when(a == b, 1).otherwise(0))
     equal = F.greatest(*(F.aggregate(F.slice("same", i + 1, SPAN + margin), F.lit(0), lambda a, b: a + b) for i in range(margin + 1)), F.lit(0))
     found = hits.select("id", "item", "compared", same.alias("same")).select("id", "item", "compared", equal.alias("equal")).where(F.col("equal") >= F.col("compared") * least_share)

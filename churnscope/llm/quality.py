@@ -75,6 +75,10 @@ def features(counts: np.ndarray) -> np.ndarray:
     return np.stack([symbols / letters, dup_lines / rows, repeated / some, capitals / letters, digits / letters, stops / some, np.log1p(words), chars / some, words / rows, distinct / some], 1)
 
 
+def _counts(texts: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros((0, len(COUNTS) + len(MORE)), np.int64), *(text_counts(texts[a:b]) for a, b in chunks(texts))])
+
+
 def with_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, counts) of every document; a null text counts as empty."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
@@ -82,7 +86,7 @@ def with_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
-            found = np.concatenate([text_counts(texts[a:b]) for a, b in chunks(texts)]) if texts else np.zeros((0, 10), np.int64)
+            found = _counts(texts)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * 10), pa.array(found.reshape(-1)))
             yield pa.RecordBatch.from_arrays([batch["id"], lists], ["id", "counts"])
 
@@ -102,6 +106,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return boosting.fit(features(counts), found["label"].to_numpy().astype(float), np.array([*FEATURES.values()]))
 
 
+def _failed(counts: np.ndarray) -> np.ndarray:
+    """Texts that fail the base limits."""
+    return (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED_PERCENT * counts[:, 0])
+
+
 def judge(docs: DataFrame, forest: boosting.Forest, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """Verdict on every document: (id_col, COUNTS..., base_failed, score, kept).
 
@@ -114,11 +123,21 @@ def judge(docs: DataFrame, forest: boosting.Forest, id_col: str = "doc_id", text
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.array(batch["counts"].to_pylist(), np.int64).reshape(-1, len(COUNTS) + len(MORE))
-            failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED_PERCENT * counts[:, 0])
-            found = forest.probability(features(counts))
+            failed, found = _failed(counts), forest.probability(features(counts))
             columns = [batch["id"], *(pa.array(c) for c in counts.T[: len(COUNTS)]), pa.array(failed), pa.array(found), pa.array(~failed & (found >= threshold))]
             yield pa.RecordBatch.from_arrays(columns, [id_col, *COUNTS, "base_failed", "score", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = ", ".join([f"`{id_col}` {kind}", *(f"{c} long" for c in COUNTS), "base_failed boolean, score double, kept boolean"])
     return with_counts(docs, id_col, text_col).mapInArrow(score, schema)
+
+
+def keep_good(docs: DataFrame, forest: boosting.Forest, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows whose text `judge` would keep, all columns as they were."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = _counts([(t or "").encode() for t in batch[text_col].to_pylist()])
+            yield batch.filter(pa.array(~_failed(counts) & (forest.probability(features(counts)) >= threshold)))
+
+    return docs.mapInArrow(keep, docs.schema)
