@@ -137,7 +137,7 @@ def keep_good(docs: DataFrame, forest: boosting.Forest, text_col: str = "text",
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _counts([(t or "").encode() for t in batch[text_col].to_pylist()])
+            counts = _counts([t or b"" for t in batch[text_col].cast(pa.binary()).to_pylist()])
             yield batch.filter(pa.array(~_failed(counts) & (forest.probability(features(counts)) >= threshold)))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -65,7 +65,7 @@ def byte_run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return run_hashes(sums, starts, ends, _BASE)
 
 
-def chunks(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def chunks(texts: list[bytes], size: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about `size` bytes; a longer text makes a range of its own."""
     first = total = 0
     for i, t in enumerate(texts):
