@@ -82,12 +82,12 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.coalesce(text_col, F.lit("")).alias("text")).mapInArrow(find, "value string, is_random boolean")
 
 
-def train(samples: DataFrame, smooth: float = 0.5) -> RandomStrings:
+def train(samples: DataFrame, smooth: float = 5.0) -> RandomStrings:
     """Fit both models to labelled samples (value, is_random).
 
     Spark counts which character follows which, so any number of samples comes
     down to one small table.  Characters outside LETTERS are left out.  A class
-    without samples is taken as uniform.
+    without samples takes all characters as equally rare.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,8 +103,10 @@ def train(samples: DataFrame, smooth: float = 0.5) -> RandomStrings:
     found = rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2 * len(LETTERS) ** 2)
     counts[found["pair"].to_numpy()] = found["n"].to_numpy()
-    counts = counts.reshape(2, len(LETTERS), len(LETTERS)) + smooth
-    ordinary, random = np.log(counts / counts.sum(2, keepdims=True))
+    counts = counts.reshape(2, len(LETTERS), len(LETTERS))
+    # pairs that a class lacks fall back to how often it has the second character
+    single = 0.99 * counts.sum(1) / np.maximum(counts.sum((1, 2)), 1)[:, None] + 0.01 / len(LETTERS)
+    ordinary, random = np.log((counts + smooth * single[:, None]) / (counts.sum(2, keepdims=True) + smooth))
     return RandomStrings(random - ordinary)
 
 

@@ -21,7 +21,7 @@ LEAST_REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
-NEXT = re.compile(rb"\x1f\x8b\x08|(?:^|(?<=\n))WARC/1\.", re.DOTALL)
+NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 END = b"\r\n\r\n"
 ENTRY = "file string, start long, end long, problem string, record_id string, type string, uri string, refers_to string, digest string, payload_bytes long, payload binary"
 BATCH_BYTES = 4 << 20
