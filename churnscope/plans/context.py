@@ -24,6 +24,23 @@ _LOCK = threading.RLock()
 _CONTEXTS: dict = {}
 
 
+def _located(spark: SparkSession, path: str):
+    """File system and full path, whatever the working directory."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(p)
+
+
+def input_state(spark: SparkSession, data_dir: str, table: str = tables.EXTRACT) -> str:
+    """A short text that changes whenever a file of the table does."""
+    fs, path = _located(spark, tables.table_path(data_dir, table))
+    found, files = [], fs.listFiles(path, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 class SubscriberData:
     """Lazily built, persisted cleaned and featured tables for one data folder."""
 
@@ -56,10 +73,6 @@ class SubscriberData:
             self._featured = add_features(self.cleaned()).persist(StorageLevel.MEMORY_AND_DISK)
         return self._featured
 
-    def use_featured(self, featured: DataFrame) -> None:
-        """Serve the featured table from an already written copy (same rows) from now on."""
-        self._featured = featured
-
     def memo(self, name: str, build):
         """Keep a derived object (a fitted model, a persisted frame) for reuse by later jobs."""
         with _LOCK:
@@ -69,7 +82,7 @@ class SubscriberData:
 
 
 def subscriber_data(spark: SparkSession, data_dir: str) -> SubscriberData:
-    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (id(spark), spark.sparkContext.applicationId, _located(spark, data_dir)[1].toString(), input_state(spark, data_dir))
     with _LOCK:
         ctx = _CONTEXTS.get(key)
         if ctx is None:

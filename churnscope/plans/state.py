@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from churnscope.operators import reporting as R
 from churnscope.plans import analyses, cleaning, modeling, portfolio
-from churnscope.plans.context import folder_tag, output_dir, subscriber_data
+from churnscope.plans.context import folder_tag, input_state, output_dir, subscriber_data
 from churnscope.sources import tables
 from churnscope.sources.files import json_report_scan, json_report_sink, jsonl_sink
 from churnscope.streaming.state import StateTable, file_stream, mark_done, stream_into_state, table_exists
@@ -29,15 +29,15 @@ def latest_subscriber_state(spark: SparkSession, data_dir: str, out_dir: str | N
     Loading the same export again leaves the table unchanged.
     """
     base = out_dir or output_dir(spark, os.path.join("subscriber_state", folder_tag(data_dir)))
-    table = StateTable(spark, os.path.join(base, "table"), os.path.join(base, "staging"))
-    table.upsert(tables.read_extract(spark, data_dir))
+    table = StateTable(spark, os.path.join(base, "table"))
+    table.upsert(tables.read_extract(spark, data_dir), input_state(spark, data_dir))
     return table.read().select(*STATE_COLUMNS)
 
 
 def streamed_subscriber_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the export into a state table, checkpointed so restarts resume without loss or repeats."""
     base = out_dir or output_dir(spark, os.path.join("streamed_state", folder_tag(data_dir)))
-    table = StateTable(spark, os.path.join(base, "table"), os.path.join(base, "staging"))
+    table = StateTable(spark, os.path.join(base, "table"))
     extract_path = tables.table_path(data_dir, tables.EXTRACT)
     schema = tables.read_extract(spark, data_dir).schema
     stream_into_state(spark, file_stream(spark, extract_path, schema), table, os.path.join(base, "checkpoint"))
@@ -144,10 +144,11 @@ def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Run cleaning, features, every analysis and the models in order, resuming after a stop.
 
     Each step writes its result under the run folder and then a
-    ``_STEP_DONE`` marker; a rerun skips steps that have their marker.  Analyses
-    read the written featured table, which also cuts their lineage.
+    ``_STEP_DONE`` marker; a rerun skips steps that have their marker.  Each
+    state of the input has a run folder of its own, so changed input runs anew.
     """
     base = out_dir or output_dir(spark, os.path.join("analysis_run", folder_tag(data_dir)))
+    base = os.path.join(base, input_state(spark, data_dir))
     log = []
 
     def step(name, run):
@@ -162,8 +163,6 @@ def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     step("cleaning", lambda p: cleaning.clean_subscribers(spark, data_dir, p))
     step("features", lambda p: cleaning.featured_subscribers(spark, data_dir, p))
-    ctx = subscriber_data(spark, data_dir)
-    ctx.use_featured(spark.read.parquet(os.path.join(base, "features", "featured")))
     for name, job in ANALYSIS_STEPS:
         step(os.path.join("reports", name), lambda p, job=job: json_report_sink(job(spark, data_dir), p))
     if include_models:
