@@ -227,7 +227,7 @@ def quality_report(spark: SparkSession, raw: DataFrame, cleaned: DataFrame) -> D
     schema_rows = log(schema, "schema_check", F.col("column"), F.col("status"), F.lit(1))
     schema_pass = log(schema.agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 0), "schema_check", None,
                       F.lit("PASS"), F.lit(0))
-    nulls = null_profile(raw, cleaned, rp, cp).filter(F.col("column") != "ALL")
+    nulls = null_profile(raw, cleaned, rp, cp)
     parts = [
         schema_rows, schema_pass,
         log(nulls, "null_profile_raw", F.col("column"), F.col("status_raw"), F.col("nulls_raw")),
@@ -237,7 +237,7 @@ def quality_report(spark: SparkSession, raw: DataFrame, cleaned: DataFrame) -> D
             F.col("not_numeric")),
     ]
     dk = duplicate_keys(raw).agg(F.coalesce(F.sum("surplus"), F.lit(0)).alias("n"))
-    parts.append(log(dk, "duplicate_keys", F.lit(presets.KEY), _status(F.col("n"), "FAIL"), F.col("n")))
+    parts.append(log(dk, "duplicate_keys", None, _status(F.col("n"), "FAIL"), F.col("n")))
     parts.append(log(duplicate_rows(raw), "duplicate_rows", None, F.col("status"), F.col("duplicate_rows")))
     dv = domain_violations(cleaned).groupBy("column").agg(F.sum("rows").alias("n"))
     dv_all = spark.createDataFrame([(c,) for c in presets.ALLOWED_VALUES], "column string") \
@@ -246,10 +246,12 @@ def quality_report(spark: SparkSession, raw: DataFrame, cleaned: DataFrame) -> D
     parts.append(log(validity_counts(cleaned, cp), "validity_counts", F.col("rule"), F.col("status"),
                      F.col("records_affected")))
     parts.append(log(iqr_outliers(cleaned), "iqr_outliers", F.col("column"), F.col("status"), F.col("outliers")))
-    parts.append(log(consistency_violations(cleaned, cp), "consistency_violations", F.col("rule"), F.col("status"),
+    # the service column that must match the phone or internet status
+    service = F.when(F.col("rule") == "phone_multiple_lines", "MultipleLines").otherwise(F.regexp_replace("rule", "^internet_", ""))
+    parts.append(log(consistency_violations(cleaned, cp), "consistency_violations", service, F.col("status"),
                      F.col("records_affected")))
     pm = payment_methods(cleaned).agg(F.count(F.lit(1)).alias("n"))
-    parts.append(log(pm, "payment_methods", F.lit("PaymentMethod"), F.lit("PASS"), F.col("n")))
+    parts.append(log(pm, "payment_methods", F.lit("PaymentMethod"), F.lit("PASS"), F.lit(0)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
