@@ -11,9 +11,6 @@ located instead:
 3. each bucket is ordered on its own (a window per bucket, never per group),
    and the values at ranks floor(p*(n-1)) and ceil(p*(n-1)) are interpolated.
 
-Groups whose distinct values are few enough (checked with a sketch) use
-``percentile`` directly, which is cheaper and bounded in that case.
-
 The result equals ``percentile`` (and numpy's default quantile); it is
 computed from distributed aggregates and windows over single buckets.
 """
@@ -24,30 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 128
-# Largest number of distinct values per group that ``percentile`` may hold in one task's memory.
-MAX_IN_MEMORY_DISTINCT = 200_000
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                    buckets: int = BUCKETS, max_in_memory: int = MAX_IN_MEMORY_DISTINCT) -> DataFrame:
+                    buckets: int = BUCKETS) -> DataFrame:
     """One row per group with ``q``: array of the interpolated quantiles at ``probs`` and ``n`` values.
 
-    NULL and NaN values are ignored; a group without values gets no row.  A
-    sketch of each group's distinct count decides the method: up to
-    ``max_in_memory`` distinct values Spark's ``percentile`` holds them in one
-    task safely; beyond it the bucketed rank search runs.
+    NULL and NaN values are ignored; a group without values gets no row.  The
+    plan is lazy and the same for tables of every size.
     """
     by = list(by or [])
     v = F.col(value).cast("double")
     vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
-    widest = vals.groupBy(*by).agg(F.approx_count_distinct("_v", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is not None and widest * 1.2 <= max_in_memory:
-        return vals.groupBy(*by).agg(F.percentile("_v", [float(p) for p in probs]).alias("q"),
-                                     F.count(F.lit(1)).alias("n"))
-    return _bucketed_quantiles(vals, probs, by, buckets)
-
-
-def _bucketed_quantiles(vals: DataFrame, probs: list[float], by: list[str], buckets: int) -> DataFrame:
     distinct = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
     cuts = [i / buckets for i in range(1, buckets)]
     groups = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),

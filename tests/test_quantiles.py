@@ -17,16 +17,15 @@ def test_matches_numpy_with_ties_outliers_and_groups(spark):
     rows += [("d", None), ("d", float("nan"))]
     df = spark.createDataFrame(rows, "g string, x double").repartition(5)
     probs = [0.25, 0.5, 0.75, 0.0, 1.0]
-    for limit in (0, 10**6):  # the bucketed rank search, then the in-memory path
-        got = {r["g"]: (r["q"], r["n"]) for r in exact_quantiles(df, "x", probs, ["g"], max_in_memory=limit).collect()}
+    for buckets in (4, 128):
+        got = {r["g"]: (r["q"], r["n"]) for r in exact_quantiles(df, "x", probs, ["g"], buckets).collect()}
         for g, vals in data.items():
             q, n = got[g]
             assert n == len(vals)
-            assert np.allclose(q, np.quantile(vals, probs), rtol=1e-12, atol=1e-9), (g, limit)
+            assert np.allclose(q, np.quantile(vals, probs), rtol=1e-12, atol=1e-9), (g, buckets)
 
 
 def test_without_groups(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 2, 3, 5, 8, 13, 40)], "x double")
-    for limit in (0, 10**6):
-        r = exact_quantiles(df, "x", [0.25, 0.5, 0.75], max_in_memory=limit).first()
-        assert r["q"] == [2.0, 4.0, 9.25] and r["n"] == 8
+    r = exact_quantiles(df, "x", [0.25, 0.5, 0.75]).first()
+    assert r["q"] == [2.0, 4.0, 9.25] and r["n"] == 8
