@@ -20,9 +20,13 @@ from tokenizers import Tokenizer
 
 from churnscope.llm import exchange
 from churnscope.llm.suffix_dedup import ranges
-from churnscope.llm.windows import IS_SPACE, byte_run_hashes, byte_sums
+from churnscope.llm.windows import IS_SPACE, byte_run_hashes, byte_sums, chunks
 
 BUCKET_BYTES = 12 << 20
+#: Text split into words at a time.
+SPLIT_BYTES = 1 << 20
+#: Distinct words hashed at a time, as hashing takes some forty bytes of memory per byte.
+HASHED_WORDS = 1 << 15
 
 
 @cache
@@ -82,12 +86,20 @@ def joined(values: pa.BinaryArray) -> bytes:
 
 def _word_table(texts: list[bytes], n_slices: int) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
     """The words of a bucket, and the slice and length of each distinct one."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-    found = (words(data, ends) if len(data) else pa.array([], pa.binary())).dictionary_encode()
+    parts = [pa.array([], pa.binary())]
+    for a, b in chunks(texts, SPLIT_BYTES):
+        data = np.frombuffer(b"".join(texts[a:b]), np.uint8)
+        if len(data):
+            parts.append(words(data, np.cumsum([*map(len, texts[a:b])])))
+    found = pa.chunked_array(parts).dictionary_encode().unify_dictionaries().combine_chunks()
     edges = np.frombuffer(found.dictionary.buffers()[1], np.int32, len(found.dictionary) + 1).astype(np.int64) if len(found.dictionary) else np.zeros(1, np.int64)
     own = np.frombuffer(found.dictionary.buffers()[2] or b"", np.uint8)[: edges[-1]]
-    return found, exchange.slice_of(byte_run_hashes(byte_sums(own), edges[:-1], edges[1:]), n_slices), np.diff(edges)
+    slices = [np.zeros(0, np.int64)]
+    for a in range(0, len(edges) - 1, HASHED_WORDS):
+        some = edges[a : a + HASHED_WORDS + 1]
+        sums = byte_sums(own[some[0] : some[-1]])
+        slices.append(exchange.slice_of(byte_run_hashes(sums, some[:-1] - some[0], some[1:] - some[0]), n_slices))
+    return found, np.concatenate(slices), np.diff(edges)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -138,6 +150,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     def join_by_position(bucket: int, table: pa.Table, said: pa.Table) -> pa.Table:
         ids, texts = exchange.documents(table)
         found, slices, sizes = _word_table(texts, n)
+        edges = np.cumsum([0, *map(len, texts)])
+        del texts
         counts, begins, flat, at = np.zeros(len(slices), np.int64), np.zeros(len(slices), np.int64), [np.zeros(0, np.int32)], 0
         order = np.argsort(slices, kind="stable")
         of_slice = {k: own for k, (own,) in exchange.split_by_slice(slices[order], order)}
@@ -148,11 +162,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
             flat.append(tokens)
             at += len(tokens)
         flat, which = np.concatenate(flat), found.indices.to_numpy()
-        piece, edges = pieces(shared.value), np.cumsum([0, *map(len, texts)])
+        piece = pieces(shared.value)
         word_ends = np.cumsum(sizes[which])
         first = np.concatenate([[0], np.searchsorted(word_ends, edges[1:], side="right")])
         all_ids, decoded = [], []
-        for i in range(len(texts)):
+        for i in range(len(ids)):
             mine = which[first[i] : first[i + 1]]
             own = flat[ranges(begins[mine], counts[mine])] if len(mine) else flat[:0]
             all_ids.append(own)

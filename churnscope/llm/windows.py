@@ -9,7 +9,6 @@ its length.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 
@@ -21,19 +20,19 @@ _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 
 
-@cache
-def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2**64, for 2**bits places."""
-    both = []
-    for b in (base, pow(base, -1, 2**64)):
-        steps = np.full(1 << bits, b, U64)
-        steps[0] = 1
-        both.append(np.multiply.accumulate(steps))
-    return both[0], both[1]
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, max(16, (n + 1).bit_length()))
+    """Powers of an odd base and of its inverse modulo 2**64, for n places or more; only the longest table stays in memory."""
+    if base not in _POWERS or len(_POWERS[base][0]) <= n:
+        both = []
+        for b in (base, pow(base, -1, 2**64)):
+            steps = np.full(1 << max(16, (n + 1).bit_length()), b, U64)
+            steps[0] = 1
+            both.append(np.multiply.accumulate(steps))
+        _POWERS[base] = both[0], both[1]
+    return _POWERS[base]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
