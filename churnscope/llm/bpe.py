@@ -27,6 +27,8 @@ BUCKET_BYTES = 12 << 20
 SPLIT_BYTES = 1 << 20
 #: Distinct words hashed at a time, as hashing takes some forty bytes of memory per byte.
 HASHED_WORDS = 1 << 15
+#: Documents sent back at a time, as the receiving side holds a whole batch outside its heap.
+SENT_DOCS = 1 << 8
 
 
 @cache
@@ -165,14 +167,18 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
         piece = pieces(shared.value)
         word_ends = np.cumsum(sizes[which])
         first = np.concatenate([[0], np.searchsorted(word_ends, edges[1:], side="right")])
-        all_ids, decoded = [], []
-        for i in range(len(ids)):
-            mine = which[first[i] : first[i + 1]]
-            own = flat[ranges(begins[mine], counts[mine])] if len(mine) else flat[:0]
-            all_ids.append(own)
-            decoded.append(joined(piece.take(pa.array(own))).decode("utf-8", "replace"))
-        lengths = np.fromiter(map(len, all_ids), np.int64, len(all_ids))
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(np.concatenate([flat[:0], *all_ids])))
-        return pa.table({id_col: pa.array(ids, mask=ids == exchange.NO_ID), "ids": lists, "decoded": pa.array(decoded, pa.string())})
+        del word_ends
+        schema = pa.schema([(id_col, pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+        batches = []
+        for a in range(0, len(ids), SENT_DOCS):
+            all_ids, decoded = [flat[:0]], []
+            for i in range(a, min(a + SENT_DOCS, len(ids))):
+                mine = which[first[i] : first[i + 1]]
+                all_ids.append(flat[ranges(begins[mine], counts[mine])] if len(mine) else flat[:0])
+                decoded.append(joined(piece.take(pa.array(all_ids[-1]))).decode("utf-8", "replace"))
+            own = ids[a : a + SENT_DOCS]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([*map(len, all_ids)]).astype(np.int32)), pa.array(np.concatenate(all_ids)))
+            batches.append(pa.record_batch([pa.array(own, mask=own == exchange.NO_ID), lists, pa.array(decoded, pa.string())], schema=schema))
+        return pa.Table.from_batches(batches, schema)
 
     return exchange.ask_with(dealt, table_of_words, join_by_position, f"`{id_col}` long, ids array<int>, decoded string")
