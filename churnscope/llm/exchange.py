@@ -10,6 +10,7 @@ once: Spark reuses the exchange of the dealt documents in later steps.
 
 from __future__ import annotations
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -22,6 +23,24 @@ MESSAGE = "bucket long, slice long, body binary"
 NO_ID = np.iinfo(np.int64).max
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on between tasks; what they keep for themselves is
+    missing in the executor.  The C library's own call is there only with glibc.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def _then_give_back(step: Callable[..., pa.Table], *args: object) -> pa.Table:
+    result = step(*args)
+    give_back_memory()
+    return result
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays as compressed bytes; equal places of all items lie together, as they compress best."""
     planes = [(a.dtype.str, np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.copy()) for a in arrays]
@@ -62,6 +81,7 @@ def deal(docs: DataFrame, id_col: str, text_col: str, n_buckets: int) -> DataFra
                 own = [texts[i] for i in order[a:b]]
                 bodies.append(pack(ids[a:b], np.fromiter(map(len, own), np.int64, b - a), np.frombuffer(b"".join(own), np.uint8)))
             yield pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]] if edges else [], pa.int64()), pa.array(bodies, pa.binary())], ["bucket", "body"])
+        give_back_memory()
 
     return rows.mapInArrow(by_bucket, "bucket long, body binary")
 
@@ -102,12 +122,12 @@ def slice_of(hashes: np.ndarray, n_slices: int) -> np.ndarray:
 
 def ask(dealt: DataFrame, question: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
     """Messages that `question(bucket, documents)` makes for each bucket."""
-    return dealt.groupBy("bucket").applyInArrow(lambda key, table: question(key[0].as_py(), table), MESSAGE)
+    return dealt.groupBy("bucket").applyInArrow(lambda key, table: _then_give_back(question, key[0].as_py(), table), MESSAGE)
 
 
 def ask_with(dealt: DataFrame, answers: DataFrame, question: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str = MESSAGE) -> DataFrame:
     """The same, for buckets that also hold the answers to an earlier question."""
-    return dealt.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(lambda key, table, said: question(key[0].as_py(), table, said), schema)
+    return dealt.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(lambda key, table, said: _then_give_back(question, key[0].as_py(), table, said), schema)
 
 
 def answer(asked: DataFrame, reply: Callable[[list[list[np.ndarray]]], list[bytes | None]]) -> DataFrame:
@@ -118,4 +138,4 @@ def answer(asked: DataFrame, reply: Callable[[list[list[np.ndarray]]], list[byte
         told = [i for i, x in enumerate(bodies) if x is not None]
         return pa.table({"bucket": table["bucket"].take(pa.array(told, pa.int64())).combine_chunks().cast(pa.int64()), "slice": pa.array([key[0].as_py()] * len(told), pa.int64()), "body": pa.array([bodies[i] for i in told], pa.binary())})
 
-    return asked.groupBy("slice").applyInArrow(of_slice, MESSAGE)
+    return asked.groupBy("slice").applyInArrow(lambda key, table: _then_give_back(of_slice, key, table), MESSAGE)
