@@ -18,7 +18,7 @@ def test_distribution_moments_example(spark):
     a = out["all"]
     assert (a["q25"], a["median"], a["q75"], a["std"]) == (2.0, 4.0, 9.25, 13.05)
     assert (a["skewness"], a["kurtosis"]) == (2.3572, 5.8249)
-    assert "churned" not in out  # no churned rows: no group row
+    assert out["churned"]["rows"] == 0 and out["churned"]["mean"] is None and out["churned"]["median"] is None
 
 
 def test_constant_column_moments_are_zero(spark):
