@@ -45,26 +45,46 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(names, steps))
 
 
-def mine_rules(labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.8) -> DataFrame:
-    """Rules (rule_id, tokens, verdict, confidence) from labelled URLs (tokens, verdict).
+def _fitting(lists: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every rule whose tokens a list all has: (tokens, rule_id, n_urls, verdict, confidence).
+
+    `lists` has distinct token lists and how many URLs have each (tokens, n_urls).
+    """
+    index = rules.select(F.explode("tokens").alias("token"), "rule_id", F.size("tokens").alias("needed"), "verdict", "confidence")
+    if rules.count() <= BROADCAST_RULES:
+        index = F.broadcast(index)
+    hits = lists.select("tokens", "n_urls", F.explode("tokens").alias("token")).join(index, "token")
+    same = [F.first(c).alias(c) for c in ("needed", "n_urls", "verdict", "confidence")]
+    return hits.groupBy("tokens", "rule_id").agg(F.count("*").alias("n"), *same).where("n = needed").drop("n", "needed")
+
+
+def mine_rules(urls: DataFrame, least_support: float = 0.01, least_confidence: float = 0.8) -> DataFrame:
+    """Rules (rule_id, tokens, verdict, confidence) from URLs (tokens, verdict), of which some have a verdict.
 
     A rule's tokens and verdict stand together in at least `least_support` of the
-    rows, and of the rows with its tokens at least `least_confidence` have its
-    verdict.  Rows without a verdict do not count; without rows there are no rules.
+    rows with a verdict.  Of all rows with its tokens, those without a verdict
+    included, at least `least_confidence` have its verdict: what is known of a few
+    URLs of a large domain says nothing about the others.  Without verdicts there
+    are no rules.
     """
-    rows = labelled.where(F.col("verdict").isin(VERDICTS)).select(F.concat("tokens", F.array(F.concat(F.lit(_ITEM), "verdict"))).alias("items"))
+    known = F.coalesce(F.col("verdict").isin(VERDICTS), F.lit(False))
+    rows = urls.where(known).select(F.concat("tokens", F.array(F.concat(F.lit(_ITEM), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(rows)
     verdict = F.get("consequent", F.lit(0))
-    mined = model.associationRules.where(verdict.startswith(_ITEM)).select(F.array_sort("antecedent").alias("tokens"), F.replace(verdict, F.lit(_ITEM), F.lit("")).alias("verdict"), "confidence")
-    return mined.withColumn("rule_id", F.xxhash64("tokens", "verdict"))
+    together = F.round(F.col("support") * rows.count())
+    mined = model.associationRules.where(verdict.startswith(_ITEM)).select(F.array_sort("antecedent").alias("tokens"), F.replace(verdict, F.lit(_ITEM), F.lit("")).alias("verdict"), "confidence", together.alias("together"))
+    mined = mined.withColumn("rule_id", F.xxhash64("tokens", "verdict")).checkpoint()
+    others = _fitting(urls.where(~known).groupBy("tokens").agg(F.count("*").alias("n_urls")), mined).groupBy("rule_id").agg(F.sum("n_urls").alias("others"))
+    among_all = F.col("together") / (F.round(F.col("together") / F.col("confidence")) + F.coalesce("others", F.lit(0)))
+    return mined.join(others, "rule_id", "left").select("rule_id", "tokens", "verdict", among_all.alias("confidence")).where(F.col("confidence") >= least_confidence)
 
 
 def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", default: str = "allow") -> DataFrame:
     """Verdict on every URL: (id_col, host, path, rule, verdict).
 
     `rules` maps listed rules to `block` or `allow`.  URLs that a listed rule fits
-    are also the labelled rows from which further rules are mined; of those that
-    match a URL, the one with the highest confidence decides, and a block wins a
+    are also the labelled rows from which further rules are mined, held against
+    all other URLs; of those that match a URL, the one with the highest confidence decides, and a block wins a
     tie.  URLs that nothing matches get `default`.  Null and malformed URLs have
     no tokens; rows that share an id are judged each for itself.
     """
@@ -75,12 +95,8 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
         listed = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(listed)
     urls = urls.withColumn("listed", listed).withColumn("tokens", tokens(F.col("host"), F.col("path")))
     mined = mine_rules(urls.select("tokens", F.col("listed").alias("verdict"))).checkpoint()
-    index = mined.select(F.explode("tokens").alias("token"), "rule_id", F.size("tokens").alias("needed"), F.col("verdict").alias("said"), "confidence")
-    if mined.count() <= BROADCAST_RULES:
-        index = F.broadcast(index)
     # equal token lists get equal verdicts, so each is looked up once
-    open_ = urls.where("rule is null").select("tokens").distinct()
-    hits = open_.select("tokens", F.explode("tokens").alias("token")).join(index, "token").groupBy("tokens", "rule_id").agg(F.count("*").alias("n"), F.first("needed").alias("needed"), F.first("said").alias("said"), F.first("confidence").alias("confidence"))
-    best = hits.where("n = needed").groupBy("tokens").agg(F.max(F.struct("confidence", "said")).alias("best")).select("tokens", F.col("best.said").alias("said"))
+    open_ = urls.where("rule is null").groupBy("tokens").agg(F.count("*").alias("n_urls"))
+    best = _fitting(open_, mined).groupBy("tokens").agg(F.max(F.struct("confidence", "verdict")).alias("best")).select("tokens", F.col("best.verdict").alias("said"))
     judged = urls.join(best, "tokens", "left")
     return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("listed", "said", F.lit(default)).alias("verdict"))

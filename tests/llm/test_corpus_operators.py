@@ -130,3 +130,11 @@ def test_url_verdicts(spark):
     got = {r.page_id: r for r in url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
     assert [(got[i].host, got[i].path, got[i].rule) for i in range(6)] == [("a.example.net", "/en/1", "example.net/en/"), ("b.net", "/fr/", "net/"), ("b.net", "", None), ("notnet", "/", None), ("", "", None), ("", "", None)]
     assert got[6].verdict == "block" and got[4].verdict == "allow"  # `pills` was only seen in blocked URLs
+
+
+def test_narrow_url_rules_do_not_spread(spark):
+    rules = {"example.com/de/": "block", "net/": "block"}
+    urls = [f"http://example.com/de/{i}" for i in range(40)] + [f"http://h{i}.net/de/{i}" for i in range(20)]
+    clean = [f"http://shop{i}.com/en/{i}" for i in range(60)] + [f"http://shop{i}.org/de/{i}" for i in range(60)]
+    got = url_filter.judge(spark.createDataFrame(list(enumerate(urls + clean)), "page_id long, url string"), rules).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(len(urls)))
