@@ -1,9 +1,9 @@
 """Secrets in texts: known forms, and strings that look random.
 
 Known forms are key assignments, access keys and long hexadecimal numbers.
-Other strings are judged by two character Markov models, one of random strings
-and one of ordinary identifiers: a string is a secret if the first explains its
-characters much better than the second.
+Other strings are judged by character models of random strings and one of
+ordinary identifiers: a string is a secret if one of the first explains its
+characters much better than the last.
 """
 
 from __future__ import annotations
@@ -23,19 +23,23 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
+#: Random keys draw all characters alike from one of these: base62 and both kinds of base64, upper-case keys, lower-case keys.
+ALPHABETS = [LETTERS[:62] + b"+/_-", LETTERS[:26] + LETTERS[52:62], LETTERS[26:62]]
+#: Where a key goes on with another kind of character; words joined in camel case seldom do.
+TURN = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
 _CODE = np.zeros(256, np.int64)
 _CODE[list(LETTERS)] = np.arange(len(LETTERS))
 
 
 class RandomStrings(NamedTuple):
-    """Log-likelihood ratio of each character after each other, random against ordinary."""
+    """Log-likelihood ratio of each character after each other, random against ordinary, for each kind of random string."""
 
     ratio: np.ndarray
 
     def score(self, value: str) -> float:
-        """Mean ratio per pair of characters; above zero, the value looks random."""
+        """Mean ratio per pair of characters for the kind that fits best; above zero, the value looks random."""
         codes = _CODE[np.frombuffer(value.encode(), np.uint8)]
-        return float(self.ratio[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
+        return float(self.ratio[:, codes[:-1], codes[1:]].mean(1).max()) if len(codes) > 1 else 0.0
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -61,11 +65,17 @@ def random_secrets(text: str, model: RandomStrings, known: list[tuple[int, int,
     return [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(_blanked(text, known)) if model.score(m[0]) > threshold]
 
 
+def _may_be_key(value: str) -> bool:
+    """Whether capitals, small letters and digits take turns too often for an identifier."""
+    return len(TURN.findall(value)) > 0.25 * (len(value) - 1)
+
+
 def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Samples that the texts themselves label: (value, is_random).
 
     Values in known forms are random strings; other strings as long are ordinary
-    identifiers.
+    identifiers, except those that may be keys without a known form: they have no
+    label, so that keys are not learned as ordinary.
     """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,14 +86,17 @@ def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 secret = [v for a, _, b in known for v in CANDIDATE.findall(text, a, b)]
                 other = CANDIDATE.findall(_blanked(text, known))
                 values += secret + other
-                random += [True] * len(secret) + [False] * len(other)
+                random += [True] * len(secret) + [None if _may_be_key(v) else False for v in other]
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(random, pa.bool_())], ["value", "is_random"])
 
     return docs.select(F.coalesce(text_col, F.lit("")).alias("text")).mapInArrow(find, "value string, is_random boolean")
 
 
 def train(samples: DataFrame, smooth: float = 5.0) -> RandomStrings:
-    """Fit both models to labelled samples (value, is_random).
+    """Fit the models to labelled samples (value, is_random).
+
+    Random samples give one model, and each of ALPHABETS another, as texts seldom
+    label keys of every kind.
 
     Spark counts which character follows which, so any number of samples comes
     down to one small table.  Characters outside LETTERS are left out.  A class
@@ -107,7 +120,8 @@ def train(samples: DataFrame, smooth: float = 5.0) -> RandomStrings:
     # pairs that a class lacks fall back to how often it has the second character
     single = 0.99 * counts.sum(1) / np.maximum(counts.sum((1, 2)), 1)[:, None] + 0.01 / len(LETTERS)
     ordinary, random = np.log((counts + smooth * single[:, None]) / (counts.sum(2, keepdims=True) + smooth))
-    return RandomStrings(random - ordinary)
+    drawn = [np.isin(list(LETTERS), list(a)) * 0.99 / len(a) + 0.01 / len(LETTERS) for a in ALPHABETS]
+    return RandomStrings(np.stack([random, *(np.broadcast_to(np.log(d), random.shape) for d in drawn)]) - ordinary)
 
 
 def find_secrets(docs: DataFrame, model: RandomStrings, id_col: str = "doc_id", text_col: str = "text", threshold: float = 1.0) -> DataFrame:

@@ -138,3 +138,19 @@ def test_narrow_url_rules_do_not_spread(spark):
     clean = [f"http://shop{i}.com/en/{i}" for i in range(60)] + [f"http://shop{i}.org/de/{i}" for i in range(60)]
     got = url_filter.judge(spark.createDataFrame(list(enumerate(urls + clean)), "page_id long, url string"), rules).collect()
     assert {r.page_id for r in got if r.verdict == "block"} == set(range(len(urls)))
+
+
+def test_keys_without_a_known_form(spark):
+    # all credentials here are made up for the test
+    rng = random.Random(6)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [upper + upper.lower() + digits, upper + upper.lower() + digits + "+/", upper + digits, upper.lower() + digits]
+    keys = ["".join(rng.choice(a) for _ in range(40)) for a in alphabets for _ in range(10)]
+    name = lambda: "".join(rng.choice(["get", "User", "name", "list", "Count", "open", "File"]) for _ in range(6))
+    hexes = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(30)]
+    texts = [f"see {k} here" for k in keys] + [f"call {name()} or {name()}" for _ in range(100)] + hexes
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = secrets.train(secrets.labelled_samples(docs))  # only hexadecimal numbers have a known form
+    clean = {r.doc_id: r.text for r in secrets.redact(docs, model).collect()}
+    assert np.mean([clean[i] == "see [secret] here" for i in range(40)]) > 0.9
+    assert np.mean([clean[i] == texts[i] for i in range(40, 140)]) > 0.95
