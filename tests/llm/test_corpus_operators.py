@@ -4,6 +4,7 @@ import gzip
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -72,8 +73,8 @@ def test_leaks_with_swapped_words(spark):
     texts = [fresh(50) + swapped + fresh(9), fresh(80), items[1], items[0][:9] + fresh(40), fresh(3) + items[2]]
     docs = spark.createDataFrame([*((i, ", ".join(t).upper()) for i, t in enumerate(texts)), (9, None), (10, "")], "doc_id long, text string")
     benchmark = spark.createDataFrame([*((i, " ".join(t)) for i, t in enumerate(items)), (5, None)], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()} == {(0, 0), (2, 1)}
-    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [1, 3, 4, 9, 10]
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()} == {(0, 0), (2, 1), (4, 2)}
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [1, 3, 9, 10]
 
 
 def test_secrets(spark):
@@ -154,3 +155,18 @@ def test_keys_without_a_known_form(spark):
     clean = {r.doc_id: r.text for r in secrets.redact(docs, model).collect()}
     assert np.mean([clean[i] == "see [secret] here" for i in range(40)]) > 0.9
     assert np.mean([clean[i] == texts[i] for i in range(40, 140)]) > 0.95
+
+
+def test_leaks_wherever_words_differ(spark):
+    items = {13: 2, 10: 2, 8: 1, 3: 0}  # words of an item, and how many may differ
+    texts, expected = [], set()
+    for size, differ in items.items():
+        for places in combinations(range(size), differ):
+            expected.add((len(texts), size))
+            texts.append("before " + " ".join("other" if i in places else f"w{size}x{i}" for i in range(size)) + " after")
+    texts += ["w3x0 other w3x2", "w8x0 other other " + " ".join(f"w8x{i}" for i in range(3, 8))]
+    expected.add((len(texts), 10))
+    texts.append(" ".join(f"w10x{i}" for i in range(2, 10)))  # starts inside the item
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in items], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()} == expected
