@@ -11,6 +11,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -73,77 +74,100 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
     rows.mapInArrow(build, "member binary").select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
 
 
-def _parse(record: bytes) -> tuple[dict | None, int, str | None]:
-    """First record of the bytes, its length, and what is wrong with it."""
-    head, found, rest = record.partition(END)
-    lines = head.split(b"\r\n")
-    if not lines[0].startswith(VERSION) or not found:
-        return None, 0, "no version line or header end"
+def _parse(data: bytes, at: int) -> tuple[dict | None, int, str | None]:
+    """The plain record at a place, where it ends, and what is wrong with it."""
+    start = data.find(END, at) + 4 if data.startswith(VERSION, at) else 0
+    if start < 4:
+        return None, at, "no version line or header end"
+    lines = data[at : start - 4].split(b"\r\n")
     fields = {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, _, v in (x.partition(b":") for x in lines[1:])}
     if not fields.get("content-length", "").isdecimal():
-        return None, 0, "no content length"
+        return None, at, "no content length"
     size = int(fields["content-length"])
-    if rest[size : size + 4] != END:
-        return None, 0, "content length does not lead to a record end"
-    block, payload, n = rest[:size], rest[:size], size
+    if data[start + size : start + size + 4] != END:
+        return None, at, "content length does not lead to a record end"
+    block = payload = data[start : start + size]
+    n = size
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(END)
         told = re.search(rb"(?im)^content-length:\s*(\d+)", http)
         n = int(told[1]) if told and fields.get("warc-type") == "revisit" else len(payload)
     digest = fields.get("warc-payload-digest", "")
     if fields.get("warc-type") != "revisit" and digest.startswith("sha256:") and digest[7:] != hashlib.sha256(payload).hexdigest():
-        return None, 0, "payload does not match its digest"
+        return None, at, "payload does not match its digest"
     found = {"record_id": fields.get("warc-record-id"), "type": fields.get("warc-type"), "uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to"), "digest": digest or None, "payload_bytes": n, "payload": payload}
-    return found, len(head) + 4 + size + 4, None
+    return found, start + size + 4, None
+
+
+def _inflate(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the member at a place, up to the damage if there is any, where it ends, and what is wrong with it."""
+    inflate, parts, step, view = zlib.decompressobj(31), [], 1 << 16, memoryview(data)
+    while at < len(data) and not inflate.eof:
+        before = inflate.copy()
+        try:
+            parts.append(inflate.decompress(view[at : at + step]))
+            at += step
+        except zlib.error as e:
+            # a failed call returns nothing, so go on in smaller steps up to the very byte
+            inflate, step = before, step // 2
+            if not step:
+                with suppress(zlib.error):  # that byte may still end some content
+                    tail = view[at : at + 1]
+                    while part := before.decompress(tail, 1):
+                        parts.append(part)
+                        tail = before.unconsumed_tail
+                return b"".join(parts), at, f"damaged member: {e}"
+    if not inflate.eof:
+        return b"".join(parts), len(data), "member cut short"
+    return b"".join(parts), min(at, len(data)) - len(inflate.unused_data), None
+
 
+def _read_at(data: bytes, at: int) -> tuple[list[dict], int, list[str]]:
+    """Records of the member or the plain record at a place, where it ends, and what is wrong with it.
 
-def _read_at(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
-    """Records of the member or the plain record at a place, where it ends, and what is wrong with it."""
+    The end of a damaged member is not known; it is given as `at`.
+    """
     if not data.startswith(MEMBER, at):
-        found, size, problem = _parse(data[at:]) if data.startswith(VERSION, at) else (None, 0, "no member or version line")
-        return [found] if found else [], at + size, problem
-    inflate, parts = zlib.decompressobj(31), []
-    try:
-        view = memoryview(data)
-        for a in range(at, len(data), 1 << 16):
-            parts.append(inflate.decompress(view[a : a + (1 << 16)]))
-            if inflate.eof:
-                break
-    except zlib.error as e:
-        return [], at, f"damaged member: {e}"
-    if not inflate.eof:
-        return [], at, "member cut short"
-    end, content, out = min(a + (1 << 16), len(data)) - len(inflate.unused_data), b"".join(parts), []
-    while content:
-        found, size, problem = _parse(content)
-        if problem:
-            return out, end, problem
-        out.append(found)
-        content = content[size:]
-    return out, end, None
+        found, end, problem = _parse(data, at)
+        return [found] if found else [], end, [problem] if problem else []
+    content, end, damage = _inflate(data, at)
+    out, problems, place, whole = [], [], 0, True
+    while 0 <= place < len(content):
+        found, following, problem = _parse(content, place)
+        if found:
+            out.append(found)
+        else:
+            problems += [f"{problem}, at byte {place} of the content"] if whole else []
+            following = content.find(VERSION, place + 1)
+        place, whole = following, bool(found)
+    return (out, at, [damage]) if damage else (out, end, problems)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All readable records of an archive, and an entry with a `problem` for every gap.
 
-    After a failed check the reader looks for the next member or version line
-    from which a record can be read, and goes on there.
+    After a failed check the reader looks for the next version line, in a member's
+    content too, or the next member from which a record can be read, and goes on
+    there.  Of a damaged member, the whole records before the damage are read.
+    Records and gaps of one member have its place in the archive.
     """
     at, gap, why = 0, None, None
     while at < len(data):
-        found, end, problem = _read_at(data, at)
-        if not problem or found:
-            if gap is not None:
-                yield {"start": gap, "end": at, "problem": why}
-                gap = None
-            for record in found:
-                yield record | {"start": at, "end": end}
-        if problem and end > at:  # whole member, of which a part cannot be read
-            yield {"start": at, "end": end, "problem": problem}
-        elif problem:
-            gap, why = (at, problem) if gap is None else (gap, why)
+        found, end, problems = _read_at(data, at)
+        if end == at:
             following = NEXT.search(data, at + 1)
             end = following.start() if following else len(data)
+            if not found:
+                gap, why = (at, problems[0]) if gap is None else (gap, why)
+                at = end
+                continue
+        if gap is not None:
+            yield {"start": gap, "end": at, "problem": why}
+            gap = None
+        for record in found:
+            yield record | {"start": at, "end": end}
+        for problem in problems:
+            yield {"start": at, "end": end, "problem": problem}
         at = end
     if gap is not None:
         yield {"start": gap, "end": len(data), "problem": why}

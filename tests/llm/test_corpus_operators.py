@@ -170,3 +170,21 @@ def test_leaks_wherever_words_differ(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in items], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()} == expected
+
+
+def test_salvage_inside_a_member():
+    rng = random.Random(8)
+    records = []
+    for i in range(9):
+        payload = rng.randbytes(3000)
+        records.append(warc._record({"id": i, "uri": "http://a", "payload": payload, "digest": warc.hashlib.sha256(payload).hexdigest(), "refers_to": None}, "2026-01-01T00:00:00Z"))
+    ids = lambda data: [int(f["record_id"][10:-1]) for f in warc.salvage(data) if "problem" not in f]
+    gaps = lambda data: sum("problem" in f for f in warc.salvage(data))
+    bad = records[4].replace(b"Content-Length: ", b"Content-Length: 9", 1)  # deliberately wrong
+    data = gzip.compress(b"".join([*records[:4], bad, *records[5:]]), mtime=0)
+    assert ids(data) == [0, 1, 2, 3, 5, 6, 7, 8] and gaps(data) == 1
+    whole, last = gzip.compress(b"".join(records[:8]), mtime=0), gzip.compress(records[8], mtime=0)
+    cut = whole[: len(whole) * 9 // 16]  # deliberately cut short
+    assert ids(cut) == [0, 1, 2, 3] and ids(cut + last) == [0, 1, 2, 3, 8] and gaps(cut + last) == 1
+    worn = whole[:-8] + b"?" * 8  # deliberately overwritten checksum
+    assert ids(worn + last) == list(range(9)) and gaps(worn + last) == 1
