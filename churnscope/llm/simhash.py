@@ -16,10 +16,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from churnscope.llm.components import connected_components
 
 MAX_BITS = 3
+#: Column that holds fingerprints beside a document's own columns.
+_MARK = "_simhash_fingerprint"
 #: Sets of four byte positions: whichever three positions differ, one of the sets avoids them.
 POSITION_SETS = [s for s in combinations(range(8), 4) if s[0] ^ s[1] ^ s[2] ^ s[3] == 0]
 
@@ -90,14 +93,10 @@ def _top(root: np.ndarray, x: int) -> int:
     return x
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """Group documents whose fingerprints are linked by steps of at most `max_bits` bits.
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """(id, fingerprint, group, component_id) of every row: the smallest fingerprint and the smallest id of its group.
 
-    Returns (id_col, fingerprint, component_id): 16 hexadecimal digits, and the
-    smallest id reachable.  Texts count in lower case (A to Z), white space as
-    one space.  A text without words, or null, has fingerprint zero and is linked
-    like any other.  Rows with a null id keep it and get the component of their
-    fingerprint, null if no row with an id has it.  `max_bits` is 3 or less.
+    Groups link fingerprints, not ids, so rows that share an id do not join theirs.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
@@ -110,33 +109,64 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             bytes_ = mark.astype(">i8").view(np.uint8).reshape(-1, 8)
             for k, positions in enumerate(POSITION_SETS):
                 shared = np.ascontiguousarray(bytes_[:, positions]).view(">u4").reshape(-1).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(shared + (k << 32)), batch["fingerprint"], batch["owner"]], ["posting", "fingerprint", "owner"])
+                yield pa.RecordBatch.from_arrays([pa.array(shared + (k << 32)), batch["fingerprint"]], ["posting", "fingerprint"])
 
     def linked(key: tuple, table: pa.Table) -> pa.Table:
-        owner = table["owner"].to_numpy()
         mark = table["fingerprint"].to_numpy().view(np.uint64)
-        one, at = np.unique(mark, return_index=True)
+        one = np.unique(mark).view(np.int64)
         pairs = np.array([*_links(table["posting"].to_numpy().astype(np.uint64), mark, max_bits)], np.int64).reshape(-1, 2)
-        ids = owner[at]
-        return pa.table({"a": pa.array(ids[pairs[:, 0]]), "b": pa.array(ids[pairs[:, 1]])})
+        return pa.table({"a": pa.array(one[pairs[:, 0]]), "b": pa.array(one[pairs[:, 1]])})
 
-    lists = owners.mapInArrow(postings, "posting long, fingerprint long, owner long")
+    lists = owners.mapInArrow(postings, "posting long, fingerprint long")
     n = marks.count() // 20_000 + 8
     links = lists.groupBy(F.pmod(F.xxhash64("posting"), F.lit(n)).alias("slice")).applyInArrow(linked, "a long, b long")
-    groups = connected_components(links)
-    owners = owners.join(groups, owners.owner == groups.node, "left").select(F.col("fingerprint").alias("mark"), F.coalesce("component", "owner").alias("component_id"))
-    return marks.join(owners, marks.fingerprint == owners.mark, "left").select(
+    found = connected_components(links)
+    owners = owners.join(found, owners.fingerprint == found.node, "left").select(F.col("fingerprint").alias("mark"), F.coalesce("component", "fingerprint").alias("group"), "owner")
+    smallest = owners.groupBy(F.col("group").alias("of")).agg(F.min("owner").alias("component_id"))
+    owners = owners.join(smallest, owners.group == smallest.of).select("mark", "group", "component_id")
+    return marks.join(owners, marks.fingerprint == owners.mark, "left").select("id", "fingerprint", "group", "component_id")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
+    """Group documents whose fingerprints are linked by steps of at most `max_bits` bits.
+
+    Returns (id_col, fingerprint, component_id): 16 hexadecimal digits, and the
+    smallest id reachable.  Texts count in lower case (A to Z), white space as
+    one space.  A text without words, or null, has fingerprint zero and is linked
+    like any other.  Rows with a null id keep it and get the component of their
+    fingerprint, null if no row with an id has it.  `max_bits` is 3 or less.
+    """
+    return _grouped(docs, id_col, text_col, shingle, max_bits).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def _with_fingerprint(docs: DataFrame, text_col: str, shingle: int) -> DataFrame:
+    """The documents with their fingerprint as a further column."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = np.array([fingerprint((t or "").encode(), shingle) for t in batch[text_col].to_pylist()], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(marks)], [*batch.schema.names, _MARK])
+
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, StructField(_MARK, LongType())]))
+
+
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with the smallest id of their group, all columns as they were.
 
-    Rows that share an id count as one document, of which one row stays; rows
-    with a null id all stay, as no result can name them.
+    One row of each group stays.  Rows that share an id but are in different
+    groups stand for themselves; rows with a null id all stay, as no result can
+    name them.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    groups = _grouped(docs, id_col, text_col, shingle, max_bits)
+    kept = groups.where("id = component_id").groupBy("group").agg(F.min("id").alias(id_col), F.min("fingerprint").alias(_MARK)).drop("group")
+    # only where an id has several fingerprints, the id does not tell which row is meant
+    mixed = groups.where("id is not null").groupBy(F.col("id").alias(id_col)).agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a != b").select(id_col).checkpoint()
+    named = docs.join(kept.select(id_col).distinct(), id_col, "left_semi")
+    out = docs.where(F.col(id_col).isNull())
+    if not mixed.isEmpty():
+        rows = _with_fingerprint(named.join(mixed, id_col, "left_semi"), text_col, shingle)
+        out = out.unionByName(rows.join(kept, [id_col, _MARK], "left_semi").dropDuplicates([id_col, _MARK]).drop(_MARK))
+        named = named.join(mixed, id_col, "left_anti")
+    return named.dropDuplicates([id_col]).unionByName(out)

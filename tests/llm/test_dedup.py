@@ -74,6 +74,12 @@ def test_null_and_repeated_ids(spark):
     assert sorted(r.doc_id or 0 for r in keep_one_of_each(rows).collect()) == [0, 0, 1]
 
 
+def test_shared_ids_keep_different_texts(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = spark.createDataFrame([(1, a), (1, b), (1, b), (1, c), (5, a), (7, b), (None, c)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text) for r in keep_one_of_each(rows).collect()) == [(0, c), (1, a), (1, b), (1, c)]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_passages(none).count() == drop_repeated_bytes(none).count() == near_duplicates(none).count() == 0
