@@ -1,18 +1,12 @@
 """Exact, linearly interpolated quantiles without holding a group's values in one task.
 
 Spark's ``percentile`` merges every distinct value of a group into one
-in-memory map on one task, which does not survive a continuous column of a
-very large table.  Here the rank positions needed by each quantile are
-located instead:
+in-memory map, which does not survive a continuous column of a very large
+table.  Here a sketch first brackets each wanted rank.  A second scan counts
+the values below the bracket and keeps only those inside it, about
+``6 / accuracy`` of the group; the wanted ranks are read off these.
 
-1. rows are reduced to (group, distinct value, count);
-2. a sketch (``percentile_approx``) cuts each group's value range into
-   buckets of similar size; per-bucket counts give each bucket's rank offset;
-3. each bucket is ordered on its own (a window per bucket, never per group),
-   and the values at ranks floor(p*(n-1)) and ceil(p*(n-1)) are interpolated.
-
-The result equals ``percentile`` (and numpy's default quantile); it is
-computed from distributed aggregates and windows over single buckets.
+The result equals ``percentile`` (and numpy's default quantile).
 """
 
 from __future__ import annotations
@@ -20,57 +14,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 128
+ACCURACY = 20_000
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                    buckets: int = BUCKETS) -> DataFrame:
+                    accuracy: int = ACCURACY) -> DataFrame:
     """One row per group with ``q``: array of the interpolated quantiles at ``probs`` and ``n`` values.
 
     NULL and NaN values are ignored; a group without values gets no row.  The
-    plan is lazy and the same for tables of every size.
+    plan is lazy and the same for tables of every size.  The sketch is off by at
+    most ``1 / accuracy`` of the group's ranks; a bracket reaches three times as
+    far to both sides, and holds the whole group where that has no more than
+    ``accuracy`` values.
     """
     by = list(by or [])
     v = F.col(value).cast("double")
     vals = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
-    distinct = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    groups = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
-                                   F.percentile_approx("_v", cuts, 10 * buckets).alias("_cuts"))
-    # Bucket of a value: how many cut points lie strictly below it.
-    bucketed = _join(distinct, groups, by).withColumn(
-        "_b", F.size(F.filter(F.col("_cuts"), lambda x: x < F.col("_v")))).drop("_cuts")
-    per_bucket = bucketed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
-    wb = Window.partitionBy(*by).orderBy("_b") if by else Window.orderBy("_b")
-    per_bucket = per_bucket.withColumn("_off", F.sum("_bc").over(wb) - F.col("_bc"))
-
-    # The ranks each quantile needs, and the bucket holding each rank (groups x buckets rows at most).
-    wanted = []
+    reach = 3.0 / accuracy
+    edges = [min(max(p + side * reach, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    groups = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+                                   F.percentile_approx("_v", edges, accuracy).alias("_edges"))
+    small = F.col("_n") <= accuracy
+    brackets = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
-        for side, rank in ((0, F.floor(pos)), (1, F.ceil(pos))):
-            wanted.append(F.struct(F.lit(i).alias("_qi"), F.lit(side).alias("_side"),
-                                   rank.cast("long").alias("_rank"), (pos - F.floor(pos)).alias("_frac")))
-    targets = per_bucket.select(*by, "_b", "_off", "_bc", F.explode(F.array(*wanted)).alias("_t")) \
-        .select(*by, "_b", "_off", "_t.*") \
-        .filter((F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_bc")))
+        lo = F.lit(True) if p <= reach else small
+        hi = F.lit(True) if p >= 1 - reach else small
+        brackets.append(F.struct(
+            F.lit(i).alias("_i"), F.floor(pos).alias("_rank"), (pos - F.floor(pos)).alias("_frac"),
+            F.when(lo, F.col("_lo")).otherwise(F.col("_edges")[2 * i]).alias("_from"),
+            F.when(hi, F.col("_hi")).otherwise(F.col("_edges")[2 * i + 1]).alias("_to")))
+    groups = groups.select(*by, "_n", F.array(*brackets).alias("_b"))
 
-    # Each bucket is ordered on its own; the rows holding a wanted rank are kept.
-    wv = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = bucketed.withColumn("_cum", F.sum("_c").over(wv))
-    # Without groups the targets are at most two rows per quantile and are broadcast; with groups they grow
-    # with the group count, so the join is left to the planner (AQE broadcasts it only if it proves small).
-    targets = targets if by else F.broadcast(targets)
-    hit = ranked.join(targets, [*by, "_b"]).withColumn("_hi", F.col("_off") + F.col("_cum")) \
-        .filter((F.col("_rank") < F.col("_hi")) & (F.col("_rank") >= F.col("_hi") - F.col("_c")))
-    per_q = hit.groupBy(*by, "_qi").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_up"),
-        F.first("_frac").alias("_frac"))
-    per_q = per_q.withColumn("_q", F.col("_lo") + F.col("_frac") * (F.col("_up") - F.col("_lo")))
-    packed = per_q.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_qi", "_q"))).alias("_qs"))
-    out = packed.select(*by, F.transform("_qs", lambda s: s["_q"]).alias("q"))
-    return _join(out, groups.select(*by, F.col("_n").alias("n")), by)
+    # Per bracket, values below it count together under NULL, values above it not at all.
+    near = _join(vals, groups, by).select(*by, "_n", "_v", F.explode(F.filter("_b", lambda b: F.col("_v") <= b["_to"])).alias("_b"))
+    near = near.select(*by, "_n", "_b._i", "_b._rank", "_b._frac", F.when(F.col("_v") >= F.col("_b._from"), F.col("_v")).alias("_v"))
+    counts = near.groupBy(*by, "_n", "_i", "_rank", "_frac", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*by, "_i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_cum", F.sum("_c").over(upto)).where(F.col("_v").isNotNull())
+    at = counts.groupBy(*by, "_n", "_i", "_frac").agg(
+        F.min(F.when(F.col("_cum") > F.col("_rank"), F.col("_v"))).alias("_a"),
+        F.min(F.when(F.col("_cum") > F.col("_rank") + 1, F.col("_v"))).alias("_z"))
+    q = F.when(F.col("_frac") > 0, F.col("_a") + F.col("_frac") * (F.col("_z") - F.col("_a"))).otherwise(F.col("_a"))
+    packed = at.groupBy(*by, F.col("_n").alias("n")).agg(F.sort_array(F.collect_list(F.struct("_i", q.alias("_q")))).alias("_qs"))
+    return packed.select(*by, F.transform("_qs", lambda s: s["_q"]).alias("q"), "n")
 
 
 def _join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:

@@ -10,6 +10,9 @@ from churnscope.operators import drivers as D
 from churnscope.operators import reporting as R
 from churnscope.operators import segments as G
 from churnscope.operators import survival as V
+from churnscope.operators.hazard import churn_hazards
+from churnscope.operators.outreach import outreach_plan
+from churnscope.operators.patterns import churn_patterns
 from churnscope.plans.context import subscriber_data
 
 
@@ -49,6 +52,11 @@ def logrank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.logrank_test(spark, _f(spark, data_dir))
 
 
+def churn_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each contract, service and payment choice raises or lowers the risk of leaving."""
+    return churn_hazards(_f(spark, data_dir))
+
+
 # Segments ------------------------------------------------------------------
 
 def segment_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +195,11 @@ def risk_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.risk_patterns(_f(spark, data_dir), _rules(spark, data_dir, "pattern"))
 
 
+def churn_pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three attributes that churn more than all their parts."""
+    return churn_patterns(_f(spark, data_dir))
+
+
 def service_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each add-on lowers churn among internet subscribers."""
     return D.service_impact(_f(spark, data_dir)).drop("_pos")
@@ -213,11 +226,25 @@ def revenue_loss_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.revenue_loss_forecast(_f(spark, data_dir))
 
 
+def group_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected revenue and customers lost per contract, internet and payment group."""
+    return R.group_revenue_forecast(_f(spark, data_dir))
+
+
+def _campaigns(spark, data_dir):
+    ctx = subscriber_data(spark, data_dir)
+    return ctx.memo("campaigns", lambda: load_campaigns(ctx.campaigns()))
+
+
 def campaign_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience, churn and projected savings of the planned retention campaigns."""
-    ctx = subscriber_data(spark, data_dir)
-    campaigns = ctx.memo("campaigns", lambda: load_campaigns(ctx.campaigns()))
-    return R.campaign_impact(ctx.featured(), campaigns)
+    return R.campaign_impact(_f(spark, data_dir), _campaigns(spark, data_dir))
+
+
+def retention_outreach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One selected campaign per active subscriber, with calls ranked by expected revenue loss."""
+    scores = subscriber_data(spark, data_dir).model_scores()
+    return outreach_plan(_f(spark, data_dir), _campaigns(spark, data_dir), scores)
 
 
 def tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope import presets
 from churnscope.operators import features as FT
 from churnscope.operators import quality as Q
+from churnscope.operators.cleaning import clean_subscribers as clean_rows
 from churnscope.plans.context import folder_tag, output_dir, subscriber_data
-from churnscope.sources.files import table_sink
+from churnscope.sources.files import csv_scan, table_sink
 
 
 def _ctx(spark, data_dir):
@@ -25,7 +27,7 @@ def clean_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None =
     output folder, and returns the written cleaned table.
     """
     ctx = _ctx(spark, data_dir)
-    out_dir = out_dir or output_dir(spark, os.path.join("cleaning", folder_tag(data_dir)))
+    out_dir = out_dir or output_dir(spark, os.path.join("cleaning", folder_tag(spark, data_dir)))
     cleaned_path = os.path.join(out_dir, "cleaned")
     log_path = os.path.join(out_dir, "quality_log")
     table_sink(ctx.cleaned(), cleaned_path)
@@ -35,10 +37,30 @@ def clean_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(cleaned_path)
 
 
+def import_csv_export(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """Clean an export that arrives as headed CSV files, into one typed row per key.
+
+    File order decides which record of a key comes first.  Writes ``cleaned/``
+    (replacing an earlier table), ``schema_check/`` (missing and extra columns of
+    the header) and ``import_run/`` (row and column counts as read); a missing
+    column is NULL in every row.  Returns the written cleaned table.
+    """
+    read = csv_scan(spark, files, order=presets.ORDER_COLUMN)
+    names = [c for c in read.columns if c != presets.ORDER_COLUMN]
+    table_sink(Q.schema_check(spark, names), os.path.join(out_dir, "schema_check"))
+    table_sink(read.agg(F.count(F.lit(1)).alias("rows"), F.lit(len(names)).alias("columns")), os.path.join(out_dir, "import_run"))
+    numbers = {"SeniorCitizen": "int", "tenure": "int", "MonthlyCharges": "double"}
+    typed = read.select(presets.ORDER_COLUMN, *[
+        (F.col(c) if c in names else F.lit(None)).try_cast(numbers.get(c, "string")).alias(c) for c in presets.SUBSCRIBER_COLUMNS])
+    path = os.path.join(out_dir, "cleaned")
+    table_sink(clean_rows(typed), path)
+    return spark.read.parquet(path)
+
+
 def featured_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the twelve derived features and write the featured table, the input of all analyses."""
     ctx = _ctx(spark, data_dir)
-    out_dir = out_dir or output_dir(spark, os.path.join("features", folder_tag(data_dir)))
+    out_dir = out_dir or output_dir(spark, os.path.join("features", folder_tag(spark, data_dir)))
     path = os.path.join(out_dir, "featured")
     table_sink(ctx.featured(), path)
     return spark.read.parquet(path)

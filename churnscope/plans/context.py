@@ -1,10 +1,9 @@
-"""Per-session access to the cleaned and featured subscriber tables.
+"""Access to the cleaned and featured subscriber tables.
 
-Most analyses start from the featured table.  Within one Spark session and
-data folder it is built once, persisted (memory, spilling to disk) and shared
-by every job, the way a data team would materialise it once per run.  Lost
-cached blocks are recomputed from the short lineage: scan, one aggregate and
-a projection.
+Most analyses start from the featured table.  It is written once for each state
+of the input files and then read by every job of every session, so that a job
+reads only the columns it needs and a lost executor costs no recomputation.
+Where no shared output folder is set, the tables are persisted in the session.
 """
 
 from __future__ import annotations
@@ -12,10 +11,12 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from churnscope import __version__
 from churnscope.operators.cleaning import clean_subscribers
 from churnscope.operators.features import add_features
 from churnscope.sources import tables
@@ -42,13 +43,12 @@ def input_state(spark: SparkSession, data_dir: str, table: str = tables.EXTRACT)
 
 
 class SubscriberData:
-    """Lazily built, persisted cleaned and featured tables for one data folder."""
+    """The tables of one data folder; the cleaned and featured ones are built on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._cleaned: DataFrame | None = None
-        self._featured: DataFrame | None = None
+        self._tables: dict[str, DataFrame] = {}
         self._cache: dict = {}
 
     def extract(self) -> DataFrame:
@@ -64,14 +64,27 @@ class SubscriberData:
         return tables.read_model_scores(self.spark, self.data_dir)
 
     def cleaned(self) -> DataFrame:
-        if self._cleaned is None:
-            self._cleaned = clean_subscribers(self.extract()).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._cleaned
+        return self._table("cleaned", lambda: clean_subscribers(self.extract()))
 
     def featured(self) -> DataFrame:
-        if self._featured is None:
-            self._featured = add_features(self.cleaned()).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._featured
+        return self._table("featured", lambda: add_features(self.cleaned()))
+
+    def _table(self, name: str, build) -> DataFrame:
+        with _LOCK:
+            if name not in self._tables:
+                base = output_dir(self.spark, os.path.join("tables", folder_tag(self.spark, self.data_dir)), required=False)
+                self._tables[name] = self._written(name, base, build) if base else build().persist(StorageLevel.MEMORY_AND_DISK)
+            return self._tables[name]
+
+    def _written(self, name: str, base: str, build) -> DataFrame:
+        """The table from a complete folder of this input state and version, or else written to a new one."""
+        base = os.path.join(base, f"{__version__}-{input_state(self.spark, self.data_dir)}")
+        fs, pattern = _located(self.spark, os.path.join(base, f"{name}-*", "_SUCCESS"))
+        complete = sorted(f.getPath().getParent().toString() for f in fs.globStatus(pattern) or [])
+        if not complete:
+            complete = [os.path.join(base, f"{name}-{uuid.uuid4().hex}")]
+            build().write.parquet(complete[0])
+        return self.spark.read.parquet(complete[0])
 
     def memo(self, name: str, build):
         """Keep a derived object (a fitted model, a persisted frame) for reuse by later jobs."""
@@ -91,22 +104,25 @@ def subscriber_data(spark: SparkSession, data_dir: str) -> SubscriberData:
         return ctx
 
 
-def folder_tag(data_dir: str) -> str:
+def folder_tag(spark: SparkSession, data_dir: str) -> str:
     """A stable tag per input folder, so outputs of different inputs never mix."""
-    ab = os.path.abspath(data_dir)
-    return os.path.basename(ab.rstrip("/")) + "-" + hashlib.sha1(ab.encode()).hexdigest()[:8]
+    path = _located(spark, data_dir)[1].toString().rstrip("/")
+    return os.path.basename(path) + "-" + hashlib.sha1(path.encode()).hexdigest()[:8]
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
+def output_dir(spark: SparkSession, name: str, required: bool = True) -> str | None:
     """Folder for a job's written tables.
 
     Taken from the session setting ``spark.churnscope.output.dir``; otherwise a
-    folder under the cluster's shared ``spark.checkpoint.dir``.
+    folder under the cluster's shared ``spark.checkpoint.dir``.  With neither,
+    an error, or None if the folder is not ``required``.
     """
     base = spark.conf.get("spark.churnscope.output.dir", None)
     if not base:
         ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if not ckpt:
+            if not required:
+                return None
             raise RuntimeError("set spark.churnscope.output.dir or spark.checkpoint.dir to a shared folder")
         base = os.path.join(ckpt, "churnscope-output")
     return os.path.join(base, name)

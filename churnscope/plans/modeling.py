@@ -152,7 +152,7 @@ def churn_model_training(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes each fitted model with MLlib's writer and each result table as
     Parquet under the output folder; returns one row per written artifact.
     """
-    out_dir = out_dir or output_dir(spark, os.path.join("models", folder_tag(data_dir)))
+    out_dir = out_dir or output_dir(spark, os.path.join("models", folder_tag(spark, data_dir)))
     written = []
     for name in ("logistic_regression", "random_forest"):
         fm = _model(spark, data_dir, name)

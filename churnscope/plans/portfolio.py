@@ -123,6 +123,11 @@ def distribution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.distribution_stats(_featured(spark, data_dir))
 
 
+def exact_quantiles_at_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of lifetime charges and lifetime value, however many distinct values there are."""
+    return K.exact_quartiles(_featured(spark, data_dir))
+
+
 def approx_distribution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantile summaries from a bounded-error sketch, for tables too large for exact quantiles."""
     return K.approx_distribution_stats(_featured(spark, data_dir))

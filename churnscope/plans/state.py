@@ -28,7 +28,7 @@ def latest_subscriber_state(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Loading the same export again leaves the table unchanged.
     """
-    base = out_dir or output_dir(spark, os.path.join("subscriber_state", folder_tag(data_dir)))
+    base = out_dir or output_dir(spark, os.path.join("subscriber_state", folder_tag(spark, data_dir)))
     table = StateTable(spark, os.path.join(base, "table"))
     table.upsert(tables.read_extract(spark, data_dir), input_state(spark, data_dir))
     return table.read().select(*STATE_COLUMNS)
@@ -36,7 +36,7 @@ def latest_subscriber_state(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def streamed_subscriber_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the export into a state table, checkpointed so restarts resume without loss or repeats."""
-    base = out_dir or output_dir(spark, os.path.join("streamed_state", folder_tag(data_dir)))
+    base = out_dir or output_dir(spark, os.path.join("streamed_state", folder_tag(spark, data_dir)))
     table = StateTable(spark, os.path.join(base, "table"))
     extract_path = tables.table_path(data_dir, tables.EXTRACT)
     schema = tables.read_extract(spark, data_dir).schema
@@ -54,7 +54,7 @@ def compact_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
                    F.col("TotalCharges").alias("tc"), F.col("Churn").alias("ch"),
                    F.col("CustomerHealthIndex").alias("h"), F.col("RetentionScore").alias("r"),
                    F.col("CLV_Estimate").alias("clv"))
-    path = out_dir or output_dir(spark, os.path.join("compact_extract", folder_tag(data_dir)))
+    path = out_dir or output_dir(spark, os.path.join("compact_extract", folder_tag(spark, data_dir)))
     jsonl_sink(out, path)
     return out
 
@@ -91,7 +91,7 @@ def insights_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """One nested record of counts, KPIs, breakdowns, drivers, segments, survival, cohorts, models,
     forecasts and campaigns, written as a JSON document."""
     report = R.nest(_report_sections(spark, data_dir), ONE_ROW_SECTIONS)
-    path = out_dir or output_dir(spark, os.path.join("insights_report", folder_tag(data_dir)))
+    path = out_dir or output_dir(spark, os.path.join("insights_report", folder_tag(spark, data_dir)))
     json_report_sink(report, path)
     # The written document, read back with the report's own schema: its sections are not computed again.
     return json_report_scan(spark, path, report.schema)
@@ -103,7 +103,7 @@ def saved_report_reload(spark: SparkSession, data_dir: str, out_dir: str | None
     A section whose document is missing reads as empty; fields absent from a
     document read as NULL and one-row sections fall back to defaults.
     """
-    base = out_dir or output_dir(spark, os.path.join("report_documents", folder_tag(data_dir)))
+    base = out_dir or output_dir(spark, os.path.join("report_documents", folder_tag(spark, data_dir)))
     sections = _report_sections(spark, data_dir)
     schemas = {}
     for name, df in sections.items():
@@ -147,7 +147,7 @@ def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     ``_STEP_DONE`` marker; a rerun skips steps that have their marker.  Each
     state of the input has a run folder of its own, so changed input runs anew.
     """
-    base = out_dir or output_dir(spark, os.path.join("analysis_run", folder_tag(data_dir)))
+    base = out_dir or output_dir(spark, os.path.join("analysis_run", folder_tag(spark, data_dir)))
     base = os.path.join(base, input_state(spark, data_dir))
     log = []
 

@@ -14,6 +14,7 @@ EXTRACT = "subscriber_extract"
 MODEL_SCORES = "model_scores"
 AUDIENCE_RULES = "audience_rules"
 CAMPAIGNS = "campaigns"
+SCORE_HISTORY = "score_history"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,11 +6,11 @@ import os
 import duckdb
 import pytest
 
-from churnscope.plans import analyses, cleaning, modeling, portfolio, state
+from churnscope.plans import analyses, cleaning, modeling, portfolio, state, timeline
 from churnscope.plans.sql import expected_result_sql
 
-MODULES = (cleaning, portfolio, analyses, modeling, state)
-TABLES = ("subscriber_extract", "model_scores", "audience_rules", "campaigns")
+MODULES = (cleaning, portfolio, analyses, modeling, state, timeline)
+TABLES = ("subscriber_extract", "model_scores", "audience_rules", "campaigns", "score_history")
 
 
 def job(name):

@@ -17,12 +17,12 @@ def test_matches_numpy_with_ties_outliers_and_groups(spark):
     rows += [("d", None), ("d", float("nan"))]
     df = spark.createDataFrame(rows, "g string, x double").repartition(5)
     probs = [0.25, 0.5, 0.75, 0.0, 1.0]
-    for buckets in (4, 128):
-        got = {r["g"]: (r["q"], r["n"]) for r in exact_quantiles(df, "x", probs, ["g"], buckets).collect()}
+    for accuracy in (40, 20_000):
+        got = {r["g"]: (r["q"], r["n"]) for r in exact_quantiles(df, "x", probs, ["g"], accuracy).collect()}
         for g, vals in data.items():
             q, n = got[g]
             assert n == len(vals)
-            assert np.allclose(q, np.quantile(vals, probs), rtol=1e-12, atol=1e-9), (g, buckets)
+            assert np.allclose(q, np.quantile(vals, probs), rtol=1e-12, atol=1e-9), (g, accuracy)
 
 
 def test_without_groups(spark):
