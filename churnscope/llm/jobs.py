@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from churnscope.llm import quality, secrets, url_filter, warc
 from churnscope.llm.bpe import encode_and_decode
 from churnscope.llm.decontamination import contaminated
+from churnscope.llm.importance import draw_like_target
 from churnscope.llm.sharding import shard_in_proportion
 from churnscope.llm.simhash import near_duplicates
 from churnscope.llm.substring_dedup import drop_repeated_passages
 from churnscope.llm.suffix_dedup import drop_repeated_bytes
+from churnscope.llm.vector_dedup import near_duplicate_vectors
 
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -91,6 +93,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each embedding to others of its label, and its group of near duplicates."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their resemblance to the benchmark's texts, word by word."""
+    return draw_like_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), longest=1)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is blocked or allowed, by the listed rule or by mined ones."""
     return url_filter.judge(_table(spark, data_dir, "pages"), URL_RULES)
