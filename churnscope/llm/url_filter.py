@@ -45,17 +45,30 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(names, steps))
 
 
+def _known_tokens(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The URLs with only those tokens that a rule has, so that few different lists are left.
+
+    A mined token is in a share of the labelled URLs, so there are not many.
+    """
+    used = [r[0] for r in rules.select(F.explode("tokens")).distinct().collect()]
+    known = F.array(*[F.lit(t) for t in used]).cast("array<string>")
+    return urls.withColumn("tokens", F.array_sort(F.array_intersect("tokens", known)))
+
+
 def _fitting(lists: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every rule whose tokens a list all has: (tokens, rule_id, n_urls, verdict, confidence).
+    """Every rule whose tokens a list all has: (tokens, n_urls, rule_id, verdict, confidence).
 
     `lists` has distinct token lists and how many URLs have each (tokens, n_urls).
+    A rule is looked up by the one of its tokens that the fewest URLs have; the others are
+    then checked in place.
     """
-    index = rules.select(F.explode("tokens").alias("token"), "rule_id", F.size("tokens").alias("needed"), "verdict", "confidence")
+    common = lists.select("n_urls", F.explode("tokens").alias("token")).groupBy("token").agg(F.sum("n_urls").alias("n"))
+    own = rules.select("rule_id", "verdict", "confidence", F.col("tokens").alias("all"), F.explode("tokens").alias("token"))
+    index = own.join(common, "token").groupBy("rule_id", "verdict", "confidence", "all").agg(F.min_by("token", F.struct("n", "token")).alias("token"))
     if rules.count() <= BROADCAST_RULES:
         index = F.broadcast(index)
     hits = lists.select("tokens", "n_urls", F.explode("tokens").alias("token")).join(index, "token")
-    same = [F.first(c).alias(c) for c in ("needed", "n_urls", "verdict", "confidence")]
-    return hits.groupBy("tokens", "rule_id").agg(F.count("*").alias("n"), *same).where("n = needed").drop("n", "needed")
+    return hits.where(F.size(F.array_except("all", "tokens")) == 0).drop("token", "all")
 
 
 def mine_rules(urls: DataFrame, least_support: float = 0.01, least_confidence: float = 0.8) -> DataFrame:
@@ -74,27 +87,31 @@ def mine_rules(urls: DataFrame, least_support: float = 0.01, least_confidence: f
     together = F.round(F.col("support") * rows.count())
     mined = model.associationRules.where(verdict.startswith(_ITEM)).select(F.array_sort("antecedent").alias("tokens"), F.replace(verdict, F.lit(_ITEM), F.lit("")).alias("verdict"), "confidence", together.alias("together"))
     mined = mined.withColumn("rule_id", F.xxhash64("tokens", "verdict")).checkpoint()
-    others = _fitting(urls.where(~known).groupBy("tokens").agg(F.count("*").alias("n_urls")), mined).groupBy("rule_id").agg(F.sum("n_urls").alias("others"))
+    others = _fitting(_known_tokens(urls.where(~known), mined).groupBy("tokens").agg(F.count("*").alias("n_urls")), mined).groupBy("rule_id").agg(F.sum("n_urls").alias("others"))
     among_all = F.col("together") / (F.round(F.col("together") / F.col("confidence")) + F.coalesce("others", F.lit(0)))
     return mined.join(others, "rule_id", "left").select("rule_id", "tokens", "verdict", among_all.alias("confidence")).where(F.col("confidence") >= least_confidence)
 
 
-def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", default: str = "allow") -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", default: str = "allow", label_col: str | None = None) -> DataFrame:
     """Verdict on every URL: (id_col, host, path, rule, verdict).
 
     `rules` maps listed rules to `block` or `allow`.  URLs that a listed rule fits
     are also the labelled rows from which further rules are mined, held against
-    all other URLs; of those that match a URL, the one with the highest confidence decides, and a block wins a
-    tie.  URLs that nothing matches get `default`.  Null and malformed URLs have
-    no tokens; rows that share an id are judged each for itself.
+    all other URLs.  With `label_col`, URLs whose label in that column is a verdict
+    are labelled too; where a listed rule fits, it counts instead.  Of the mined
+    rules that match a URL, the one with the highest confidence decides, and a
+    block wins a tie.  URLs that nothing matches get `default`.  Null and malformed
+    URLs have no tokens; rows that share an id are judged each for itself.
     """
     host, path = host_and_path(F.col(url_col))
-    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")).withColumn("rule", listed_rule(F.col("host"), F.col("path"), rules))
+    label = F.col(label_col) if label_col else F.lit(None).cast("string")
+    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), label.alias("label")).withColumn("rule", listed_rule(F.col("host"), F.col("path"), rules))
     listed = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         listed = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(listed)
     urls = urls.withColumn("listed", listed).withColumn("tokens", tokens(F.col("host"), F.col("path")))
-    mined = mine_rules(urls.select("tokens", F.col("listed").alias("verdict"))).checkpoint()
+    mined = mine_rules(urls.select("tokens", F.coalesce("listed", "label").alias("verdict"))).checkpoint()
+    urls = _known_tokens(urls, mined)
     # equal token lists get equal verdicts, so each is looked up once
     open_ = urls.where("rule is null").groupBy("tokens").agg(F.count("*").alias("n_urls"))
     best = _fitting(open_, mined).groupBy("tokens").agg(F.max(F.struct("confidence", "verdict")).alias("best")).select("tokens", F.col("best.verdict").alias("said"))

@@ -133,6 +133,12 @@ def test_url_verdicts(spark):
     assert got[6].verdict == "block" and got[4].verdict == "allow"  # `pills` was only seen in blocked URLs
 
 
+def test_labelled_urls_teach_rules_for_others(spark):
+    rows = [(i, f"http://h{i}.org/{'casino' if i % 2 else 'news'}/{i}", [None, "block", "allow", "unsure"][0 if i >= 40 else 1 + (i + 1) % 2]) for i in range(50)]
+    got = url_filter.judge(spark.createDataFrame(rows, "page_id long, url string, said string"), {"net/": "block"}, label_col="said")
+    assert {r.page_id: r.verdict for r in got.collect()} == {i: "block" if i % 2 else "allow" for i in range(50)}
+
+
 def test_narrow_url_rules_do_not_spread(spark):
     rules = {"example.com/de/": "block", "net/": "block"}
     urls = [f"http://example.com/de/{i}" for i in range(40)] + [f"http://h{i}.net/de/{i}" for i in range(20)]
