@@ -131,7 +131,8 @@ def draw_like_target(docs: DataFrame, target: DataFrame, share: float = 10, id_c
     weighed = _texts(docs.withColumn("id", F.col(id_col)), text_col, "id").mapInArrow(weigh, f"id {id_type}, n_words long, n_features long, weight long")
     chance = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.ln(-F.ln((chance + 0.5) / 4294967296.0)))
-    scored = weighed.withColumn("score", F.col("weight") + noise)
+    # Ranking reads its input twice; texts are not to be scanned again for that.
+    scored = weighed.withColumn("score", F.col("weight") + noise).checkpoint()
     able = F.col("n_words") >= least_words
     order = [able.desc(), F.col("score").desc(), F.col("id")]
     ranked = running_sums(in_slices(scored, [], order), [], order, {"place": F.lit(1), "able": able.cast("int")}).checkpoint()
