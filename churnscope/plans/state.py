@@ -59,7 +59,16 @@ def compact_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return out
 
 
-def _report_sections(spark: SparkSession, data_dir: str) -> dict:
+def _saved_importances(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    """The forest's importances as the modelling job last wrote them; empty if it has not run."""
+    models_dir = models_dir or output_dir(spark, os.path.join("models", folder_tag(spark, data_dir)))
+    path = os.path.join(models_dir, "forest_importance")
+    if table_exists(spark, os.path.join(path, "_SUCCESS")):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], "feature string, importance double")
+
+
+def _report_sections(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> dict:
     return {
         "portfolio": portfolio.portfolio_summary(spark, data_dir),
         "kpis": portfolio.churn_kpis(spark, data_dir),
@@ -70,6 +79,10 @@ def _report_sections(spark: SparkSession, data_dir: str) -> dict:
         "churn_by_contract": portfolio.churn_by_contract(spark, data_dir),
         "churn_by_payment": portfolio.churn_by_payment(spark, data_dir),
         "churn_by_internet": portfolio.churn_by_internet(spark, data_dir),
+        "churn_by_gender": portfolio.churn_by_gender(spark, data_dir),
+        "churn_by_senior": portfolio.churn_by_senior(spark, data_dir),
+        "churn_by_monthly_charge_band": portfolio.churn_by_monthly_charge_band(spark, data_dir),
+        "churn_by_total_charge_band": portfolio.churn_by_total_charge_band(spark, data_dir),
         "churn_by_tenure_bucket": portfolio.churn_by_tenure_bucket(spark, data_dir),
         "top_drivers": analyses.top_churn_drivers(spark, data_dir).filter(F.col("in_top10")),
         "risk_patterns": analyses.risk_patterns(spark, data_dir),
@@ -77,9 +90,17 @@ def _report_sections(spark: SparkSession, data_dir: str) -> dict:
         "segments": analyses.segment_profiles(spark, data_dir),
         "survival": analyses.survival_checkpoints(spark, data_dir),
         "median_survival": analyses.median_survival(spark, data_dir),
+        "segment_coverage": analyses.segment_coverage(spark, data_dir),
         "cohorts": analyses.cohort_summary(spark, data_dir),
+        "cohort_heatmap": analyses.cohort_heatmap(spark, data_dir),
+        "yearly_cohorts": analyses.yearly_cohorts(spark, data_dir),
+        "cohort_insights": analyses.cohort_insights(spark, data_dir),
         "model_comparison": modeling.model_comparison(spark, data_dir),
+        "roc_curve": modeling.roc_curve(spark, data_dir),
+        "probability_histogram": modeling.probability_histogram(spark, data_dir),
+        "forest_importance": _saved_importances(spark, data_dir, models_dir),
         "forecast": analyses.revenue_loss_forecast(spark, data_dir),
+        "group_forecast": analyses.group_revenue_forecast(spark, data_dir),
         "campaigns": analyses.campaign_impact(spark, data_dir),
     }
 
@@ -87,36 +108,40 @@ def _report_sections(spark: SparkSession, data_dir: str) -> dict:
 ONE_ROW_SECTIONS = {"portfolio", "kpis", "arpu", "clv", "revenue_at_risk", "headline"}
 
 
-def insights_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def insights_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None) -> DataFrame:
     """One nested record of counts, KPIs, breakdowns, drivers, segments, survival, cohorts, models,
     forecasts and campaigns, written as a JSON document."""
-    report = R.nest(_report_sections(spark, data_dir), ONE_ROW_SECTIONS)
+    report = R.nest(_report_sections(spark, data_dir, models_dir), ONE_ROW_SECTIONS)
     path = out_dir or output_dir(spark, os.path.join("insights_report", folder_tag(spark, data_dir)))
     json_report_sink(report, path)
     # The written document, read back with the report's own schema: its sections are not computed again.
     return json_report_scan(spark, path, report.schema)
 
 
-def saved_report_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save each report section as a JSON document, read them back with their schemas and assemble the report.
+def read_saved_report(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> DataFrame:
+    """The report from saved section documents, read with their schemas.
 
-    A section whose document is missing reads as empty; fields absent from a
-    document read as NULL and one-row sections fall back to defaults.
+    A list section whose document is missing is empty.  In one-row sections, a
+    missing document or field gives 0 for numbers and NULL for text.
     """
+    sections = {name: json_report_scan(spark, os.path.join(folder, name), schema) for name, schema in schemas.items()}
+    for name in ONE_ROW_SECTIONS & schemas.keys():
+        values = [F.first(f.name) if isinstance(f.dataType, T.StringType) else F.coalesce(F.first(f.name), F.lit(0).cast(f.dataType))
+                  for f in schemas[name]]
+        sections[name] = sections[name].agg(*[v.alias(f.name) for v, f in zip(values, schemas[name])])
+    return R.nest(sections, ONE_ROW_SECTIONS)
+
+
+def saved_report_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save each report section that has no document for this state of the input, then assemble the report from the documents."""
     base = out_dir or output_dir(spark, os.path.join("report_documents", folder_tag(spark, data_dir)))
+    base = os.path.join(base, input_state(spark, data_dir))
     sections = _report_sections(spark, data_dir)
-    schemas = {}
     for name, df in sections.items():
-        schemas[name] = df.schema
         path = os.path.join(base, name)
         if not table_exists(spark, os.path.join(path, "_SUCCESS")):
             json_report_sink(df, path)
-    # A section that no earlier run saved: reads back empty.
-    schemas["campaign_plan_notes"] = T.StructType([T.StructField("note", T.StringType())])
-    reloaded = {name: json_report_scan(spark, os.path.join(base, name), schema) for name, schema in schemas.items()}
-    kpis = reloaded["kpis"]
-    reloaded["kpis"] = kpis.select(*[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in kpis.columns])
-    return R.nest(reloaded, ONE_ROW_SECTIONS)
+    return read_saved_report(spark, base, {name: df.schema for name, df in sections.items()})
 
 
 ANALYSIS_STEPS = [
@@ -168,5 +193,5 @@ def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     if include_models:
         step("models", lambda p: modeling.churn_model_training(spark, data_dir, p).write.mode("overwrite")
              .parquet(os.path.join(p, "_artifacts")))
-    step("insights_report", lambda p: insights_report(spark, data_dir, p))
+    step("insights_report", lambda p: insights_report(spark, data_dir, p, os.path.join(base, "models")))
     return spark.createDataFrame(log, "step string, status string, path string")

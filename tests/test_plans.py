@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from churnscope.operators import reporting as R
 from churnscope.plans import analyses, cleaning, modeling, portfolio, state
@@ -33,12 +34,26 @@ def test_writing_jobs_and_report(spark, data_root):
     report = state.insights_report(spark, d)
     assert report.count() == 1 and "kpis" in report.columns
     reload = state.saved_report_reload(spark, d).first()
-    assert reload["campaign_plan_notes"] == [] and reload["kpis"] is not None
+    assert reload["kpis"]["churn_pct"] > 0 and reload["segments"]
     s1 = state.latest_subscriber_state(spark, d).count()
     assert state.latest_subscriber_state(spark, d).count() == s1
     assert state.streamed_subscriber_state(spark, d).count() == s1
 
 
+def test_missing_documents_and_fields_have_defaults(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "kpis"))
+    with open(os.path.join(scratch_dir, "kpis", "part.json"), "w") as f:
+        f.write('{"churn_pct": 12.5}')
+    schemas = {"kpis": "churn_pct double, monthly_churn_pct double", "arpu": "all double, note string", "segments": "segment string, size long"}
+    report = state.read_saved_report(spark, scratch_dir, {k: T.StructType.fromDDL(v) for k, v in schemas.items()}).first().asDict(recursive=True)
+    assert report == {"kpis": {"churn_pct": 12.5, "monthly_churn_pct": 0.0}, "arpu": {"all": 0.0, "note": None}, "segments": []}
+
+
+def test_a_job_reads_only_its_columns_of_the_written_table(spark, data_root):
+    plan = _plan(portfolio.churn_by_contract(spark, os.path.join(data_root, "sf0.001")))
+    assert "ReadSchema: struct<tenure:int,Contract:string,MonthlyCharges:double,Churn:string>" in plan
+
+
 def test_analysis_run_resumes(spark, data_root, scratch_dir):
     d = os.path.join(data_root, "sf0.001")
     first = {r["step"]: r["status"] for r in state.analysis_run(spark, d, scratch_dir, include_models=False).collect()}
