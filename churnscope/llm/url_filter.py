@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 VERDICTS = ["block", "allow"]
 #: Verdicts are items of the mined transactions; no URL token holds a space.
 _ITEM = "verdict "
-#: Up to so many mined rules, the index is sent to every executor.
+#: Up to so many mined rules or verdicts on token lists, they are sent to every executor.
 BROADCAST_RULES = 20_000
 
 
@@ -114,6 +114,8 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
     urls = _known_tokens(urls, mined)
     # equal token lists get equal verdicts, so each is looked up once
     open_ = urls.where("rule is null").groupBy("tokens").agg(F.count("*").alias("n_urls"))
-    best = _fitting(open_, mined).groupBy("tokens").agg(F.max(F.struct("confidence", "verdict")).alias("best")).select("tokens", F.col("best.verdict").alias("said"))
+    best = _fitting(open_, mined).groupBy("tokens").agg(F.max(F.struct("confidence", "verdict")).alias("best")).select("tokens", F.col("best.verdict").alias("said")).checkpoint()
+    if best.count() <= BROADCAST_RULES:
+        best = F.broadcast(best)
     judged = urls.join(best, "tokens", "left")
     return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("listed", "said", F.lit(default)).alias("verdict"))
