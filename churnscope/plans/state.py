@@ -65,7 +65,7 @@ def _saved_importances(spark: SparkSession, data_dir: str, models_dir: str | Non
     path = os.path.join(models_dir, "forest_importance")
     if table_exists(spark, os.path.join(path, "_SUCCESS")):
         return spark.read.parquet(path)
-    return spark.createDataFrame([], "feature string, importance double")
+    return spark.createDataFrame([], "feature string, rank int, importance double, importance_pct double")
 
 
 def _report_sections(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> dict:
