@@ -1,8 +1,8 @@
 """Churn drivers: association of each factor with churn, lifts, spreads, personas and revenue impact.
 
-Categorical factors are unpivoted once into (factor, value) pairs and
-counted in one grouped aggregate; numeric factors are reduced with one wide
-aggregate of co-moments.  All ranking and test arithmetic then runs on the
+Categorical factors are unpivoted once into (factor, value) pairs and counted
+in one grouped aggregate, which lifts, tests and spreads share; numeric factors
+are reduced with one wide aggregate of co-moments.  All ranking and test arithmetic then runs on the
 few dozen aggregated rows.
 """
 
@@ -47,32 +47,33 @@ def point_biserial(df: DataFrame, factors: list[str] | None = None) -> DataFrame
         F.when(r > 0, F.lit("positive")).otherwise(F.lit("negative")).alias("direction"))
 
 
-def _factor_counts(df: DataFrame, factors: list[str]) -> DataFrame:
-    y = churn_flag()
-    entries = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("value"))
-                                  for f in factors]))
-    long = df.select(y.alias("_y"), entries.alias("e")).select("_y", "e.*").filter(F.col("value").isNotNull())
+def factor_counts(df: DataFrame, factors: list[str] | None = None) -> DataFrame:
+    """Rows and churned rows per value of every categorical factor, null values included.
+
+    All questions about categorical factors are answered from these few rows,
+    so the subscribers are read once for all of them.
+    """
+    factors = factors or presets.CATEGORICAL_FACTORS
+    entries = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("value")) for f in factors])
+    long = df.select(churn_flag().alias("_y"), F.inline(entries))
     return long.groupBy("factor", "value").agg(F.count(F.lit(1)).alias("rows"), F.sum("_y").alias("churned"))
 
 
-def category_lift(df: DataFrame, factors: list[str] | None = None) -> DataFrame:
+def category_lift(counts: DataFrame) -> DataFrame:
     """Rows, churned, churn percentage and lift against the overall rate for every factor value."""
-    factors = factors or presets.CATEGORICAL_FACTORS
-    overall = df.select(F.avg(churn_flag()).alias("o")).scalar()
-    c = _factor_counts(df, factors)
+    whole = Window.partitionBy("factor")
+    overall = F.sum("churned").over(whole) / F.sum("rows").over(whole)
+    c = counts.withColumn("_overall", overall).filter(F.col("value").isNotNull())
     rate = F.col("churned") / F.col("rows")
-    lift = F.when(overall > 0, round_half_even(rate / overall)).otherwise(F.lit(0.0))
-    return c.select("factor", "value", F.col("rows").cast("long"), F.col("churned").cast("long"),
-                    pct(rate).alias("churn_pct"), lift.alias("lift"))
+    lift = F.when(F.col("_overall") > 0, round_half_even(rate / F.col("_overall"))).otherwise(F.lit(0.0))
+    return c.select("factor", "value", "rows", "churned", pct(rate).alias("churn_pct"), lift.alias("lift"))
 
 
-def contingency_counts(df: DataFrame, factors: list[str] | None = None) -> DataFrame:
+def contingency_counts(counts: DataFrame) -> DataFrame:
     """Value-by-outcome counts per factor, zero cells included."""
-    factors = factors or presets.CATEGORICAL_FACTORS
-    c = _factor_counts(df, factors)
-    return c.select("factor", "value", F.inline(F.array(
-        F.struct(F.lit(0).alias("y"), (F.col("rows") - F.col("churned")).cast("long").alias("rows")),
-        F.struct(F.lit(1).alias("y"), F.col("churned").cast("long").alias("rows")))))
+    return counts.filter(F.col("value").isNotNull()).select("factor", "value", F.inline(F.array(
+        F.struct(F.lit(0).alias("y"), (F.col("rows") - F.col("churned")).alias("rows")),
+        F.struct(F.lit(1).alias("y"), F.col("churned").alias("rows")))))
 
 
 def cramers_v(counts: DataFrame) -> DataFrame:
@@ -119,16 +120,17 @@ def median_split_churn(df: DataFrame, factors: list[str] | None = None) -> DataF
     """Churn above and at-or-below each numeric factor's interpolated median; the larger is reported."""
     factors = factors or presets.NUMERIC_FACTORS
     y = churn_flag()
-    long = df.select(y.alias("_y"), F.explode(F.array(*[
-        F.struct(F.lit(f).alias("factor"), F.col(f).cast("double").alias("x")) for f in factors])).alias("e")) \
-        .select("_y", "e.*").filter(F.col("x").isNotNull() & ~F.isnan(F.col("x")))
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("double").alias("x")) for f in factors])))
     med = exact_quantiles(long, "x", [0.5], ["factor"]).select("factor", F.col("q")[0].alias("median"))
-    x, m = F.col("x"), F.col("median")
-    g = long.join(F.broadcast(med), "factor").groupBy("factor", "median").agg(
-        F.avg(F.when(x > m, F.col("_y"))).alias("a"), F.avg(F.when(x <= m, F.col("_y"))).alias("b"))
-    a, b = pct(F.col("a")), pct(F.col("b"))
-    return g.select("factor", "median", a.alias("above_pct"), b.alias("below_pct"),
-                    F.greatest(a, b).alias("reported_pct"))
+    medians = med.select(F.map_from_entries(F.collect_list(F.struct("factor", "median")))).scalar()
+    sides = []
+    for i, f in enumerate(factors):
+        x, m = F.col(f).cast("double"), medians[f]
+        sides += [F.avg(F.when((x > m) & ~F.isnan(x), y)).alias(f"a{i}"), F.avg(F.when(x <= m, y)).alias(f"b{i}")]
+    one = df.agg(*sides)
+    g = one.select(F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), medians[f].alias("median"), pct(F.col(f"a{i}")).alias("above_pct"),
+                                               pct(F.col(f"b{i}")).alias("below_pct")) for i, f in enumerate(factors)])))
+    return g.filter(F.col("median").isNotNull()).withColumn("reported_pct", F.greatest("above_pct", "below_pct"))
 
 
 def top_churn_drivers(pb: DataFrame, cv: DataFrame, split: DataFrame, spread: DataFrame) -> DataFrame:

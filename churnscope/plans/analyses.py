@@ -20,6 +20,10 @@ def _f(spark, data_dir) -> DataFrame:
     return subscriber_data(spark, data_dir).featured()
 
 
+def _factor_counts(spark, data_dir) -> DataFrame:
+    return subscriber_data(spark, data_dir).factor_counts()
+
+
 def _rules(spark, data_dir, rule_set):
     ctx = subscriber_data(spark, data_dir)
     return ctx.memo(f"rules:{rule_set}", lambda: load_rules(ctx.rules(), rule_set))
@@ -142,22 +146,22 @@ def point_biserial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and lift of every value of every categorical factor."""
-    return D.category_lift(_f(spark, data_dir))
+    return D.category_lift(_factor_counts(spark, data_dir))
 
 
 def contingency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value-by-outcome counts for each categorical factor."""
-    return D.contingency_counts(_f(spark, data_dir))
+    return D.contingency_counts(_factor_counts(spark, data_dir))
 
 
 def cramers_v(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square association of each categorical factor with churn, as Cramér's V."""
-    return D.cramers_v(D.contingency_counts(_f(spark, data_dir)))
+    return D.cramers_v(D.contingency_counts(_factor_counts(spark, data_dir)))
 
 
 def category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest- and lowest-churn value of each categorical factor."""
-    return D.category_spread(D.category_lift(_f(spark, data_dir)))
+    return D.category_spread(D.category_lift(_factor_counts(spark, data_dir)))
 
 
 def median_split_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,14 +169,14 @@ def median_split_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.median_split_churn(_f(spark, data_dir))
 
 
-def _top_drivers(f: DataFrame) -> DataFrame:
-    return D.top_churn_drivers(D.point_biserial(f), D.cramers_v(D.contingency_counts(f)),
-                               D.median_split_churn(f), D.category_spread(D.category_lift(f)))
+def _top_drivers(f: DataFrame, counts: DataFrame) -> DataFrame:
+    return D.top_churn_drivers(D.point_biserial(f), D.cramers_v(D.contingency_counts(counts)),
+                               D.median_split_churn(f), D.category_spread(D.category_lift(counts)))
 
 
 def top_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric and categorical churn drivers ranked together."""
-    return _top_drivers(_f(spark, data_dir))
+    return _top_drivers(_f(spark, data_dir), _factor_counts(spark, data_dir))
 
 
 def persona_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,11 +211,11 @@ def service_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row digest of overall churn, the strongest driver, pattern and service, and key gaps."""
-    f = _f(spark, data_dir)
+    f, counts = _f(spark, data_dir), _factor_counts(spark, data_dir)
     patterns = _rules(spark, data_dir, "pattern")
     personas = _rules(spark, data_dir, "persona")
-    return D.driver_summary(f, _top_drivers(f), D.risk_patterns(f, patterns), patterns, D.service_impact(f),
-                            D.persona_comparison(D.persona_profiles(f, personas)), D.category_lift(f))
+    return D.driver_summary(f, _top_drivers(f, counts), D.risk_patterns(f, patterns), patterns, D.service_impact(f),
+                            D.persona_comparison(D.persona_profiles(f, personas)), D.category_lift(counts))
 
 
 # Executive figures ------------------------------------------------------------

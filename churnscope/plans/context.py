@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope import __version__
 from churnscope.operators.cleaning import clean_subscribers
+from churnscope.operators.drivers import factor_counts
 from churnscope.operators.features import add_features
 from churnscope.sources import tables
 
@@ -69,6 +70,9 @@ class SubscriberData:
     def featured(self) -> DataFrame:
         return self._table("featured", lambda: add_features(self.cleaned()))
 
+    def factor_counts(self) -> DataFrame:
+        return self._table("factor_counts", lambda: factor_counts(self.featured()).coalesce(1))
+
     def _table(self, name: str, build) -> DataFrame:
         with _LOCK:
             if name not in self._tables:

@@ -95,13 +95,13 @@ def test_logrank_matches_brute_force(spark):
 def test_cramers_v_examples(spark):
     rows = [("a", 1)] * 20 + [("a", 0)] * 10 + [("b", 1)] * 10 + [("b", 0)] * 20
     df = spark.createDataFrame([(v, "Yes" if y else "No") for v, y in rows], "Contract string, Churn string")
-    cv = D.cramers_v(D.contingency_counts(df, ["Contract"])).first()
+    cv = D.cramers_v(D.contingency_counts(D.factor_counts(df, ["Contract"]))).first()
     assert math.isclose(cv["chi2"], 5.4) and cv["v"] == 0.3 and cv["dof"] == 1
     assert round(cv["p_value"], 6) == 0.020137
     # Published contract counts: churned / rows per value give V = 0.4101.
     golden = [("Month-to-month", 1655, 3875), ("One year", 166, 1473), ("Two year", 48, 1695)]
     rows = [(v, "Yes") for v, c, n in golden for _ in range(c)] + [(v, "No") for v, c, n in golden for _ in range(n - c)]
-    g = D.cramers_v(D.contingency_counts(spark.createDataFrame(rows, "Contract string, Churn string"), ["Contract"])).first()
+    g = D.cramers_v(D.contingency_counts(D.factor_counts(spark.createDataFrame(rows, "Contract string, Churn string"), ["Contract"]))).first()
     assert g["v"] == 0.4101 and round(g["chi2"], 4) == 1184.5966
 
 
