@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.folders import new_shared_folder
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node: (node, component).
@@ -19,10 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     lost executor costs one round at most.
     """
     spark = links.sparkSession
-    shared = spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    folder = f"{shared}/components-{uuid.uuid4()}"
+    folder = new_shared_folder(spark, "components")
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")

@@ -8,7 +8,6 @@ compare between runs.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from churnscope.llm import quality, secrets, url_filter, warc
 from churnscope.llm.bpe import encode_and_decode
 from churnscope.llm.decontamination import contaminated
+from churnscope.llm.folders import new_shared_folder
 from churnscope.llm.importance import draw_like_target
 from churnscope.llm.sharding import shard_in_proportion
 from churnscope.llm.simhash import near_duplicates
@@ -110,7 +110,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives in the shared checkpoint folder and list the records read back."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/archives-{uuid.uuid4()}"
+    folder = new_shared_folder(spark, "archives")
     warc.write_archives(_table(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder).where("problem is null")
 

@@ -8,13 +8,13 @@ branching and not the length of conversations.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.folders import new_shared_folder
 from churnscope.operators.ordered import SLICE, running_sums
 
 _PARTS = ["p0", "p1", "p2", "p3"]
@@ -87,7 +87,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, id_col
     Without any conversation there are no rows.
     """
     spark = turns.sparkSession
-    folder = f"{spark.sparkContext.getCheckpointDir()}/trie-{uuid.uuid4()}"
+    folder = new_shared_folder(spark, "trie")
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((role_col, "role"), (text_col, "text"))]
     paths = _paths(turns.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("conv"), F.col(turn_col).alias("turn"), *text)).checkpoint()
     root = _node(F.lit(0).cast("long"), [F.lit(0).cast("long")] * 4)

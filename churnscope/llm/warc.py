@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_REVISIT_BYTES = 100
+RECORDS_PER_FILE = 20_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
@@ -50,12 +51,15 @@ def _record(page: dict, date: str) -> bytes:
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + END
 
 
-def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: str = "url", payload_col: str = "html", least_revisit_bytes: int = LEAST_REVISIT_BYTES) -> None:
+def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: str = "url", payload_col: str = "html", least_revisit_bytes: int = LEAST_REVISIT_BYTES, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write one record for each page to new archive files in the folder `path`.
 
     Of pages with equal payloads of at least `least_revisit_bytes`, that with the
     smallest id is a response; the others are revisits that refer to it and hold
     no payload.  A null payload is empty.  Rows without an id are responses.
+    A task starts a new file after `records_per_file` records, which keeps files
+    below the 2 GB that the reader takes if records have under 100 KB on average
+    when compressed.
     The files go through Spark's text writer, so any store will do: the line end
     it adds is a zero byte, which completes each gzip member.
     """
@@ -71,7 +75,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
             for part in range(0, len(batch), 64):
                 yield pa.RecordBatch.from_arrays([pa.array([_member(_record(p, date))[:-1] for p in batch.slice(part, 64).to_pylist()], pa.binary())], ["member"])
 
-    rows.mapInArrow(build, "member binary").select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+    rows.mapInArrow(build, "member binary").select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path)
 
 
 def _parse(data: bytes, at: int) -> tuple[dict | None, int, str | None]:
