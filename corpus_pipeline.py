@@ -6,12 +6,11 @@ before it kept, and returns those that go on; the last returns token digests.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm import decontamination, jobs, quality, secrets, simhash
+from churnscope.llm.folders import new_shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     Each result is written to a new folder below the session's checkpoint folder
     and read again, so a lost executor never costs more than the running stage.
     """
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4()}"
+    folder = new_shared_folder(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")
