@@ -11,6 +11,7 @@ from churnscope.operators import reporting as R
 from churnscope.operators import segments as G
 from churnscope.operators import survival as V
 from churnscope.operators.hazard import churn_hazards
+from churnscope.operators.offers import addon_offers as offers
 from churnscope.operators.outreach import outreach_plan
 from churnscope.operators.patterns import churn_patterns
 from churnscope.plans.context import subscriber_data
@@ -209,6 +210,11 @@ def service_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.service_impact(_f(spark, data_dir)).drop("_pos")
 
 
+def addon_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The add-on to offer each active subscriber, by how much less its peers with it leave."""
+    return offers(_f(spark, data_dir))
+
+
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row digest of overall churn, the strongest driver, pattern and service, and key gaps."""
     f, counts = _f(spark, data_dir), _factor_counts(spark, data_dir)

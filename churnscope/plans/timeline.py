@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import drift, timeline
+from churnscope.operators import calibration, drift, timeline, training
+from churnscope.plans.context import folder_tag, output_dir
 from churnscope.sources import tables
+from churnscope.sources.files import table_sink
 
 
 def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +25,20 @@ def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's scoring runs held against the run before."""
     return drift.score_drift(tables.read_table(spark, data_dir, tables.SCORE_HISTORY))
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores as probabilities that match the churn of its test rows."""
+    return calibration.calibrated_scores(tables.read_model_scores(spark, data_dir))
+
+
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of a month's export is from the month before."""
+    return drift.export_drift(tables.read_extract(spark, data_dir))
+
+
+def monthly_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what was known of each active subscriber at every month's end, and who left in the next month."""
+    path = out_dir or output_dir(spark, os.path.join("training_set", folder_tag(spark, data_dir)))
+    table_sink(training.monthly_training_set(tables.read_extract(spark, data_dir)), path)
+    return spark.read.parquet(path)

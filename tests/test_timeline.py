@@ -3,11 +3,13 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from churnscope.functions.rules import Condition, Rule
-from churnscope.operators.drift import score_drift
+from churnscope.operators.calibration import calibrated_scores
+from churnscope.operators.drift import export_drift, score_drift
 from churnscope.operators.ordered import in_slices, running_sums
 from churnscope.operators.outreach import outreach_plan
 from churnscope.operators.timeline import monthly_revenue_bridge, subscriber_history
@@ -90,3 +92,38 @@ def test_outreach_plan(spark):
     plan = outreach_plan(subscribers, [campaign("off", ("x", "y", "z"), False), campaign("one", ("x",), True), campaign("two", ("x", "y"), True)], scores)
     assert sorted((r.campaign, r.call_rank, r.customerID, r.expected_loss) for r in plan.collect()) == [
         ("one", 1, "b", 15.0), ("one", 2, "a", 5.0), ("one", 3, "c", 5.0), ("one", 4, "d", None), ("two", 1, "e", None)]
+
+
+def test_calibrated_scores(spark):
+    rng = random.Random(11)
+    rows = [(m, rng.randrange(30) / 30, int(rng.random() < 0.4), rng.choice(["test", "test", "train"])) for m in "ab" for _ in range(150)]
+    rows += [("a", -0.5, 1, "test"), ("a", float("nan"), 1, "test"), ("a", 0.0, 2, "test"), ("a", 0.512, 0, "train"), ("a", 1.0, 0, "train"), ("c", 0.5, 1, "train")]
+    df = spark.createDataFrame([(i, m, "k", p, y, s) for i, (m, p, y, s) in enumerate(rows)],
+                               "score_id long, model string, customerID string, probability double, label int, split string")
+    curves = {}
+    for m in "ab":
+        tests = [(p, y) for name, p, y, s in rows if name == m and s == "test" and y < 2 and 0 <= p <= 1]
+        points = sorted({p for p, _ in tests})
+
+        def mean(a, b, tests=tests):
+            labels = [y for p, y in tests if a <= p <= b]
+            return sum(labels) / len(labels)
+
+        curves[m] = points, [max(min(mean(a, b) for b in points if b >= p) for a in points if a <= p) for p in points]
+    got = {r.score_id: r.calibrated for r in calibrated_scores(df).collect()}
+    assert len(got) == len(rows)
+    for i, (m, p, _, _) in enumerate(rows):
+        if m == "c" or not 0 <= p <= 1:
+            assert got[i] is None
+        else:
+            assert got[i] == pytest.approx(float(np.interp(p, *curves[m])), abs=1e-12)
+
+
+def test_export_drift(spark):
+    months = [(1, [("a", 1), ("a", 2), ("b", 2), (None, None)]), (3, [("a", 2), ("c", 5), ("A", 9), ("c", 9)]), (4, [(None, None)]), (5, [("b", 1)])]
+    df = extract(spark, [dict(Contract=c, tenure=t, TotalCharges=" " if t == 5 else "7", extracted_at=day(m, 3)) for m, rows in months for c, t in rows])
+    got = {(r.month.month, r.column): tuple(r)[2:] for r in export_drift(df).collect()}
+    assert len(got) == 4 * 20
+    assert [got[m, "Contract"] for m in (1, 3, 4, 5)] == [(4, 25.0, None, None), (4, 0.0, 2, pytest.approx(0.75)), (1, 100.0, 0, None), (1, 0.0, 0, None)]
+    assert [got[m, "tenure"] for m in (1, 3, 4, 5)] == [(4, 25.0, None, None), (4, 0.0, None, pytest.approx(0.75)), (1, 100.0, None, None), (1, 0.0, None, None)]
+    assert got[3, "TotalCharges"] == (4, 25.0, None, 0.0) and got[3, "SeniorCitizen"] == (4, 0.0, 0, 0.0)
