@@ -42,3 +42,16 @@ def monthly_training_set(spark: SparkSession, data_dir: str, out_dir: str | None
     path = out_dir or output_dir(spark, os.path.join("training_set", folder_tag(spark, data_dir)))
     table_sink(training.monthly_training_set(tables.read_extract(spark, data_dir)), path)
     return spark.read.parquet(path)
+
+
+def next_month_churners(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The probability of leaving next month for every subscriber active now, learned from past months.
+
+    Writes ``ranking/`` under the output folder: how well a model of the earlier
+    months ranked the last month whose leavers are known.
+    """
+    out_dir = out_dir or output_dir(spark, os.path.join("next_month", folder_tag(spark, data_dir)))
+    rows = training.model_inputs(training.month_end_states(tables.read_extract(spark, data_dir))).checkpoint()
+    known = rows.where("left_next is not null")
+    table_sink(training.ranking_of_last_month(known), os.path.join(out_dir, "ranking"))
+    return training.leaving_probability(known, rows.where("left_next is null")).select("customerID", "probability")
