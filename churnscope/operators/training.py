@@ -75,7 +75,7 @@ def leaving_probability(train: DataFrame, rows: DataFrame) -> DataFrame:
     scaled = F.array(*[F.coalesce((v - m) / s, F.lit(0.0)) if s else F.lit(0.0) for v, m, s in zip(x, known["mean"], known["spread"])])
     weight = n / (2.0 * F.when(F.col("left_next") == 1, left).otherwise(n - left))
     # Spark divides the loss by the sum of weights, which is n.
-    learner = LogisticRegression(featuresCol="_x", labelCol="left_next", weightCol="_w", regParam=1.0 / n, standardization=False, tol=1e-10, maxIter=1000)
+    learner = LogisticRegression(featuresCol="_x", labelCol="left_next", weightCol="_w", regParam=1.0 / n, standardization=False, tol=1e-8, maxIter=1000)
     model = learner.fit(train.select("left_next", array_to_vector(scaled).alias("_x"), weight.alias("_w")))
     scored = model.transform(rows.withColumn("_x", array_to_vector(scaled)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
