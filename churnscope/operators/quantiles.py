@@ -25,7 +25,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     plan is lazy and the same for tables of every size.  The sketch is off by at
     most ``1 / accuracy`` of the group's ranks; a bracket reaches three times as
     far to both sides, and holds the whole group where that has no more than
-    ``accuracy`` values.
+    ``accuracy`` values.  The brackets of all groups are sent to every task, so
+    groups may be of any size but not millions in number.
     """
     by = list(by or [])
     v = F.col(value).cast("double")
@@ -63,6 +64,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
 def _join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
     """Attach per-group values (one row per group); without groups the single row is a scalar subquery."""
     if by:
-        return left.join(right, by)
+        # Unpivoted values look small to the planner, which would else gather them in the driver to broadcast them.
+        return left.join(F.broadcast(right), by)
     packed = right.select(F.struct(*right.columns).alias("_g")).scalar()
     return left.withColumn("_g", packed).select("*", *[F.col(f"_g.{c}").alias(c) for c in right.columns]).drop("_g")

@@ -29,3 +29,9 @@ def test_without_groups(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 2, 3, 5, 8, 13, 40)], "x double")
     r = exact_quantiles(df, "x", [0.25, 0.5, 0.75]).first()
     assert r["q"] == [2.0, 4.0, 9.25] and r["n"] == 8
+
+
+def test_only_brackets_are_broadcast(spark):
+    df = spark.range(1000).selectExpr("id % 3 as g", "cast(id as double) as x")
+    plan = exact_quantiles(df, "x", [0.5], ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
