@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope import presets
+from churnscope.operators.picking import pick_rows
 
 # A lifetime total parses when, trimmed, it is an optional sign, digits and an optional fraction.
 NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -41,15 +42,9 @@ def impute_total_charges(total: Column, tenure: Column, monthly: Column) -> Colu
 
 def first_per_key(df: DataFrame, key: str = presets.KEY, order_col: str = presets.ORDER_COLUMN,
                   columns: list[str] | None = None) -> DataFrame:
-    """Keep, per key, the row with the smallest ``order_col``.
-
-    Written as ``min(struct(order, cols...))`` per key: the aggregate combines
-    map-side, so a key holding a large share of all rows collapses to one row
-    per map task before the shuffle instead of landing whole in one sort.
-    """
+    """Keep, per key, the row with the smallest ``order_col``."""
     columns = columns or [c for c in df.columns if c not in (key, order_col)]
-    picked = df.groupBy(key).agg(F.min(F.struct(order_col, *columns)).alias("_first"))
-    return picked.select(key, *[F.col(f"_first.{c}").alias(c) for c in [order_col] + columns])
+    return pick_rows(df.select(key, order_col, *columns), [key], [order_col])
 
 
 def type_subscriber_columns(df: DataFrame) -> DataFrame:
