@@ -142,11 +142,27 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
         (F.col("rows") - 1).cast("long").alias("surplus"))
 
 
+def row_digest(df: DataFrame, cols: list[str]) -> Column:
+    """SHA-256 of the values of ``cols``, the same for rows that are equal in all of them (nulls equal, NaN equal)."""
+    def text(c: str) -> Column:
+        # 0.0 and -0.0 are equal, and so is their sum with 0.0.
+        v = F.col(c) + 0.0 if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)) else F.col(c)
+        return v.cast("string")
+
+    # The length before each value tells apart where it ends.
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(text(c)).cast("string"), F.lit(":"), text(c)), F.lit("-"))
+                                     for c in cols]), 256))
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Rows repeating an earlier row in all 21 subscriber columns (nulls equal, NaN equal)."""
+    """Rows repeating an earlier row in all 21 subscriber columns (nulls equal, NaN equal).
+
+    Distinct rows are counted by their digests, which take a fraction of the
+    memory and of the shuffle that whole rows would.
+    """
     cols = [c for c in presets.SUBSCRIBER_COLUMNS if c in raw.columns]
     total = raw.select(F.count(F.lit(1)).alias("n")).scalar()
-    distinct = raw.select(*cols).distinct().agg(F.count(F.lit(1)).alias("d"))
+    distinct = raw.select(row_digest(raw, cols).alias("digest")).distinct().agg(F.count(F.lit(1)).alias("d"))
     out = distinct.select((total - F.col("d")).cast("long").alias("duplicate_rows"))
     return out.withColumn("status", _status(F.col("duplicate_rows"), "WARN"))
 

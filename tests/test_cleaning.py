@@ -74,3 +74,12 @@ def test_blank_and_parse_profiles(spark):
     assert blanks == {"TotalCharges": 2, "gender": 1}
     p = Q.total_charges_parse(raw).first()
     assert (p["not_numeric"], p["filled_product"], p["filled_zero"], p["status"]) == (3, 2, 1, "FIXED")
+
+
+def test_duplicate_rows_by_digest(spark):
+    same = dict(customerID="A", MonthlyCharges=0.0)
+    raw = extract(spark, [same, dict(same, MonthlyCharges=-0.0), dict(same, MonthlyCharges=float("nan")), dict(same, MonthlyCharges=float("nan")),
+                          dict(same, gender=None, Partner="x"), dict(same, gender="x", Partner=None), dict(same, gender="1:", Partner="x")])
+    assert Q.duplicate_rows(raw).first()["duplicate_rows"] == 2
+    plan = Q.duplicate_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "sha2" in plan
