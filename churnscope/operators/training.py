@@ -14,6 +14,7 @@ from churnscope import presets
 from churnscope.operators.cleaning import type_subscriber_columns
 from churnscope.operators.evaluation import exact_auc
 from churnscope.operators.hazard import HAZARD_FACTORS
+from churnscope.operators.picking import pick_rows
 
 KNOWN = [c for c in presets.SUBSCRIBER_COLUMNS if c not in (presets.KEY, "Churn")]
 MEASURES = ["tenure", "MonthlyCharges", "charge_change", "days_since_record"]
@@ -28,14 +29,15 @@ def month_end_states(extract: DataFrame, key: str = presets.KEY) -> DataFrame:
     """One row per month and subscriber active at its end, with ``left_next``: gone a month later.
 
     A state at a month's end is the latest record up to then.  Records are
-    reduced to the last of each subscriber and month before the shuffle; a state
+    reduced to the last of each subscriber and month; a state
     then stands for all months up to the next one.  In the latest month
     ``left_next`` is NULL, as what follows is not known.
     """
     typed = type_subscriber_columns(extract.where(F.col(key).isNotNull())).withColumn("month", F.trunc("extracted_at", "month"))
-    ends = typed.groupBy(key, "month").agg(
-        F.max(F.struct("extracted_at", "row_id", *KNOWN, "Churn")).alias("now"),
-        F.min(F.struct("extracted_at", "row_id", "MonthlyCharges")).alias("first"))
+    record = ["extracted_at", "row_id", *KNOWN, "Churn"]
+    ends = pick_rows(typed.select(key, "month", *record), [key, "month"], ["extracted_at", "row_id"], last=True,
+                     also={"first": F.min(F.struct("extracted_at", "row_id", "MonthlyCharges"))})
+    ends = ends.select(key, "month", F.struct(*record).alias("now"), "first")
     in_time = Window.partitionBy(key).orderBy("month")
     gone = F.col("now.Churn").eqNullSafe("Yes")
     states = ends.select(
