@@ -35,7 +35,7 @@ def addon_offers(df: DataFrame, services: list[str] | None = None, least_peers:
     drops = peers.select(*[F.col(c).alias(f"_{c}") for c in PEERS], F.array(*[drop(i) for i in range(len(services))]).alias("_drops"))
     active = df.where(y == 0).select("customerID", *PEERS, F.array(*[F.coalesce(F.col(s) == "No", F.lit(False)) for s in services]).alias("_lacks"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PEERS]
-    open_ = active.where(F.array_contains("_lacks", True)).join(drops, same).select("customerID", F.array_compact(F.array(*[
+    open_ = active.where(F.array_contains("_lacks", True)).join(F.broadcast(drops), same).select("customerID", F.array_compact(F.array(*[
         F.when(F.get("_lacks", F.lit(i)) & F.get("_drops", F.lit(i)).isNotNull(), F.struct(F.lit(s).alias("offer"), F.get("_drops", F.lit(i)).alias("reduction")))
         for i, s in enumerate(services)])).alias("_open"))
     best = F.array_max(F.transform("_open", lambda o: o["reduction"]))
