@@ -86,3 +86,10 @@ def test_next_month_covers_every_active_subscriber(spark, data_root, scratch_dir
     assert sorted(r["customerID"] for r in got) == sorted(r["customerID"] for r in last if r["churn"] != "Yes")
     assert all(0 < r["probability"] < 1 for r in got)
     assert spark.read.parquet(os.path.join(scratch_dir, "ranking")).count() == 1
+
+
+def test_training_rows_lie_in_few_parts(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100).repartition(3 * cores)
+    assert M.in_few_parts(rows, 100).rdd.getNumPartitions() == cores
+    assert M.in_few_parts(rows, cores * M.PART_ROWS + 1).rdd.getNumPartitions() == 2 * cores
