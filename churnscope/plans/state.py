@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from churnscope.operators import reporting as R
 from churnscope.plans import analyses, cleaning, modeling, portfolio
 from churnscope.plans.context import folder_tag, input_state, output_dir, subscriber_data
 from churnscope.sources import tables
-from churnscope.sources.files import json_report_scan, json_report_sink, jsonl_sink
+from churnscope.sources.files import json_report_scan, json_report_sink, jsonl_sink, table_sink
 from churnscope.streaming.state import StateTable, file_stream, mark_done, stream_into_state, table_exists
 
 
@@ -110,9 +111,17 @@ ONE_ROW_SECTIONS = {"portfolio", "kpis", "arpu", "clv", "revenue_at_risk", "head
 
 def insights_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None) -> DataFrame:
     """One nested record of counts, KPIs, breakdowns, drivers, segments, survival, cohorts, models,
-    forecasts and campaigns, written as a JSON document."""
-    report = R.nest(_report_sections(spark, data_dir, models_dir), ONE_ROW_SECTIONS)
+    forecasts and campaigns, written as a JSON document.
+
+    Each section is computed and written by itself, beside the document, so that the
+    driver never holds one plan of them all.
+    """
     path = out_dir or output_dir(spark, os.path.join("insights_report", folder_tag(spark, data_dir)))
+    folder = os.path.join(f"{path.rstrip('/')}-sections", uuid.uuid4().hex)
+    sections = {}
+    for name, df in _report_sections(spark, data_dir, models_dir).items():
+        sections[name] = spark.read.schema(df.schema).parquet(table_sink(df, os.path.join(folder, name)))
+    report = R.nest(sections, ONE_ROW_SECTIONS)
     json_report_sink(report, path)
     # The written document, read back with the report's own schema: its sections are not computed again.
     return json_report_scan(spark, path, report.schema)

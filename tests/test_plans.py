@@ -77,3 +77,14 @@ def test_written_report_reads_back_exactly(spark, data_root, scratch_dir):
     saved = state.insights_report(spark, d, os.path.join(scratch_dir, "report")).first().asDict(recursive=True)
     direct = R.nest(state._report_sections(spark, d), state.ONE_ROW_SECTIONS).first().asDict(recursive=True)
     assert _same_value(saved, direct)
+
+
+def test_report_is_nested_from_written_sections(spark, scratch_dir, monkeypatch):
+    made = {"portfolio": spark.range(1).selectExpr("id as n", "cast(null as string) as note"), "cohorts": spark.range(3).selectExpr("id as size"),
+            "campaigns": spark.createDataFrame([], "name string")}
+    monkeypatch.setattr(state, "_report_sections", lambda *_: made)
+    nest, given = R.nest, {}
+    monkeypatch.setattr(R, "nest", lambda sections, one_row: given.update(sections) or nest(sections, one_row))
+    report = state.insights_report(spark, "", os.path.join(scratch_dir, "report")).first().asDict(recursive=True)
+    assert report == {"portfolio": {"n": 0, "note": None}, "cohorts": [{"size": 0}, {"size": 1}, {"size": 2}], "campaigns": []}
+    assert all(df.inputFiles() for name, df in given.items() if name != "campaigns")
