@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,41 +70,61 @@ def _saved_importances(spark: SparkSession, data_dir: str, models_dir: str | Non
     return spark.createDataFrame([], "feature string, rank int, importance double, importance_pct double")
 
 
-def _report_sections(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> dict:
-    return {
-        "portfolio": portfolio.portfolio_summary(spark, data_dir),
-        "kpis": portfolio.churn_kpis(spark, data_dir),
-        "arpu": portfolio.arpu(spark, data_dir),
-        "clv": portfolio.clv_kpis(spark, data_dir),
-        "revenue_at_risk": portfolio.revenue_at_risk(spark, data_dir),
-        "headline": analyses.headline_insights(spark, data_dir),
-        "churn_by_contract": portfolio.churn_by_contract(spark, data_dir),
-        "churn_by_payment": portfolio.churn_by_payment(spark, data_dir),
-        "churn_by_internet": portfolio.churn_by_internet(spark, data_dir),
-        "churn_by_gender": portfolio.churn_by_gender(spark, data_dir),
-        "churn_by_senior": portfolio.churn_by_senior(spark, data_dir),
-        "churn_by_monthly_charge_band": portfolio.churn_by_monthly_charge_band(spark, data_dir),
-        "churn_by_total_charge_band": portfolio.churn_by_total_charge_band(spark, data_dir),
-        "churn_by_tenure_bucket": portfolio.churn_by_tenure_bucket(spark, data_dir),
-        "top_drivers": analyses.top_churn_drivers(spark, data_dir).filter(F.col("in_top10")),
-        "risk_patterns": analyses.risk_patterns(spark, data_dir),
-        "service_impact": analyses.service_impact(spark, data_dir),
-        "segments": analyses.segment_profiles(spark, data_dir),
-        "survival": analyses.survival_checkpoints(spark, data_dir),
-        "median_survival": analyses.median_survival(spark, data_dir),
-        "segment_coverage": analyses.segment_coverage(spark, data_dir),
-        "cohorts": analyses.cohort_summary(spark, data_dir),
-        "cohort_heatmap": analyses.cohort_heatmap(spark, data_dir),
-        "yearly_cohorts": analyses.yearly_cohorts(spark, data_dir),
-        "cohort_insights": analyses.cohort_insights(spark, data_dir),
-        "model_comparison": modeling.model_comparison(spark, data_dir),
-        "roc_curve": modeling.roc_curve(spark, data_dir),
-        "probability_histogram": modeling.probability_histogram(spark, data_dir),
-        "forest_importance": _saved_importances(spark, data_dir, models_dir),
-        "forecast": analyses.revenue_loss_forecast(spark, data_dir),
-        "group_forecast": analyses.group_revenue_forecast(spark, data_dir),
-        "campaigns": analyses.campaign_impact(spark, data_dir),
-    }
+REPORT_SECTIONS = {
+    "portfolio": portfolio.portfolio_summary,
+    "kpis": portfolio.churn_kpis,
+    "arpu": portfolio.arpu,
+    "clv": portfolio.clv_kpis,
+    "revenue_at_risk": portfolio.revenue_at_risk,
+    "headline": analyses.headline_insights,
+    "churn_by_contract": portfolio.churn_by_contract,
+    "churn_by_payment": portfolio.churn_by_payment,
+    "churn_by_internet": portfolio.churn_by_internet,
+    "churn_by_gender": portfolio.churn_by_gender,
+    "churn_by_senior": portfolio.churn_by_senior,
+    "churn_by_monthly_charge_band": portfolio.churn_by_monthly_charge_band,
+    "churn_by_total_charge_band": portfolio.churn_by_total_charge_band,
+    "churn_by_tenure_bucket": portfolio.churn_by_tenure_bucket,
+    "top_drivers": lambda spark, data_dir: analyses.top_churn_drivers(spark, data_dir).filter(F.col("in_top10")),
+    "risk_patterns": analyses.risk_patterns,
+    "service_impact": analyses.service_impact,
+    "segments": analyses.segment_profiles,
+    "survival": analyses.survival_checkpoints,
+    "median_survival": analyses.median_survival,
+    "segment_coverage": analyses.segment_coverage,
+    "cohorts": analyses.cohort_summary,
+    "cohort_heatmap": analyses.cohort_heatmap,
+    "yearly_cohorts": analyses.yearly_cohorts,
+    "cohort_insights": analyses.cohort_insights,
+    "model_comparison": modeling.model_comparison,
+    "roc_curve": modeling.roc_curve,
+    "probability_histogram": modeling.probability_histogram,
+    "forest_importance": None,  # as the modelling job wrote them
+    "forecast": analyses.revenue_loss_forecast,
+    "group_forecast": analyses.group_revenue_forecast,
+    "campaigns": analyses.campaign_impact,
+}
+
+
+class ReportSections(Mapping):
+    """Each section's rows by its name; a plan is made when it is asked for and not kept, so that the driver need not hold them all."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, models_dir: str | None = None):
+        self._of = spark, data_dir, models_dir
+
+    def __getitem__(self, name: str) -> DataFrame:
+        job, (spark, data_dir, models_dir) = REPORT_SECTIONS[name], self._of
+        return job(spark, data_dir) if job else _saved_importances(spark, data_dir, models_dir)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(REPORT_SECTIONS)
+
+    def __len__(self) -> int:
+        return len(REPORT_SECTIONS)
+
+
+def _report_sections(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> Mapping[str, DataFrame]:
+    return ReportSections(spark, data_dir, models_dir)
 
 
 ONE_ROW_SECTIONS = {"portfolio", "kpis", "arpu", "clv", "revenue_at_risk", "headline"}
@@ -145,12 +166,13 @@ def saved_report_reload(spark: SparkSession, data_dir: str, out_dir: str | None
     """Save each report section that has no document for this state of the input, then assemble the report from the documents."""
     base = out_dir or output_dir(spark, os.path.join("report_documents", folder_tag(spark, data_dir)))
     base = os.path.join(base, input_state(spark, data_dir))
-    sections = _report_sections(spark, data_dir)
-    for name, df in sections.items():
+    schemas = {}
+    for name, df in _report_sections(spark, data_dir).items():
+        schemas[name] = df.schema
         path = os.path.join(base, name)
         if not table_exists(spark, os.path.join(path, "_SUCCESS")):
             json_report_sink(df, path)
-    return read_saved_report(spark, base, {name: df.schema for name, df in sections.items()})
+    return read_saved_report(spark, base, schemas)
 
 
 ANALYSIS_STEPS = [

@@ -88,3 +88,19 @@ def test_report_is_nested_from_written_sections(spark, scratch_dir, monkeypatch)
     report = state.insights_report(spark, "", os.path.join(scratch_dir, "report")).first().asDict(recursive=True)
     assert report == {"portfolio": {"n": 0, "note": None}, "cohorts": [{"size": 0}, {"size": 1}, {"size": 2}], "campaigns": []}
     assert all(df.inputFiles() for name, df in given.items() if name != "campaigns")
+
+
+def test_sections_are_planned_one_by_one(spark, scratch_dir, monkeypatch):
+    planned = []
+
+    def job(name):
+        def rows(spark, _):
+            assert all(os.path.exists(os.path.join(scratch_dir, "state", earlier, "_SUCCESS")) for earlier in planned)
+            planned.append(name)
+            return spark.range(2).selectExpr("id as size")
+        return rows
+
+    monkeypatch.setattr(state, "input_state", lambda *_: "state")
+    monkeypatch.setattr(state, "REPORT_SECTIONS", {"cohorts": job("cohorts"), "segments": job("segments")})
+    report = state.saved_report_reload(spark, "", scratch_dir).first().asDict(recursive=True)
+    assert report == {"cohorts": [{"size": 0}, {"size": 1}], "segments": [{"size": 0}, {"size": 1}]} and planned == ["cohorts", "segments"]
